@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobuy.operators.ratings import LATEST_RATINGS_SQL
 from cobuy.operators.skew import DEFAULT_ROWS_PER_TASK, fanout_join
 
 
@@ -96,3 +97,55 @@ def popular_items(current: DataFrame, n: int = 100) -> DataFrame:
             .orderBy(F.desc("raters"), "item_id")
             .limit(n))
     return _ranked(best, [F.desc("raters"), F.asc("item_id")], ["rank", "item_id", "raters"])
+
+
+# DuckDB references over the ``ratings`` table.
+CURRENT_RATINGS_SQL = LATEST_RATINGS_SQL
+
+ITEM_PAIRS_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL})
+SELECT a.user_id, a.item_id, b.item_id AS other_id FROM r a JOIN r b USING (user_id)
+"""
+
+COOCCURRENCE_SQL = f"""
+SELECT item_id, other_id, count(*) AS n FROM ({ITEM_PAIRS_SQL}) GROUP BY item_id, other_id
+"""
+
+COOCCURRENCE_VECTORS_SQL = f"""
+SELECT item_id, map_from_entries(list(struct_pack(k := other_id, v := n) ORDER BY other_id)) AS neighbors,
+       CAST(count(*) AS INTEGER) AS n_neighbors
+FROM ({COOCCURRENCE_SQL}) GROUP BY item_id
+"""
+
+ITEM_PROFILES_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL}),
+raters AS (SELECT item_id, list(struct_pack(user_id := user_id, rating := rating) ORDER BY user_id) AS raters
+           FROM r GROUP BY item_id)
+SELECT raters.item_id, raters.raters, v.neighbors FROM raters JOIN ({COOCCURRENCE_VECTORS_SQL}) v USING (item_id)
+"""
+
+ITEM_SCORING_LOAD_SQL = f"""
+SELECT item_id, max(n) FILTER (WHERE item_id = other_id) AS raters, count(*) AS neighbors,
+       max(n) FILTER (WHERE item_id = other_id) * count(*) AS partials
+FROM ({COOCCURRENCE_SQL}) GROUP BY item_id
+"""
+
+SIMILAR_ITEMS_TOP10_SQL = f"""
+SELECT item_id, other_id, n,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY n DESC, other_id) AS INTEGER) AS rank
+FROM ({COOCCURRENCE_SQL}) WHERE item_id <> other_id
+QUALIFY rank <= 10
+"""
+
+TOP_COOCCURRING_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id, other_id) AS INTEGER) AS rank,
+       item_id AS item_a, other_id AS item_b, n
+FROM ({COOCCURRENCE_SQL}) WHERE item_id < other_id
+QUALIFY rank <= 100
+"""
+
+POPULAR_ITEMS_TOP100_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) AS INTEGER) AS rank, item_id, count(*) AS raters
+FROM ({CURRENT_RATINGS_SQL}) GROUP BY item_id
+QUALIFY rank <= 100
+"""

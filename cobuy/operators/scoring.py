@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.operators.cooccurrence import cooccurrence
+from cobuy.operators.cooccurrence import COOCCURRENCE_SQL, CURRENT_RATINGS_SQL, cooccurrence
 from cobuy.operators.skew import DEFAULT_ROWS_PER_TASK, fanout_join
 
 
@@ -90,3 +90,77 @@ def item_recommendation_counts(recs: DataFrame, current: DataFrame) -> DataFrame
         F.count("_rated").alias("already_rated"),
         F.min("rank").cast("int").alias("best_rank"),
     )
+
+
+# DuckDB references over the ``ratings`` (and ``audience``) tables.
+
+PARTIAL_SCORES_SQL = f"""
+SELECT r.user_id, r.item_id AS via_id, c.other_id AS item_id, r.rating * c.n AS partial
+FROM ({CURRENT_RATINGS_SQL}) r JOIN ({COOCCURRENCE_SQL}) c USING (item_id)
+"""
+
+SCORE_ITEMS_SQL = f"""
+SELECT user_id, item_id, sum(partial) AS score FROM ({PARTIAL_SCORES_SQL}) GROUP BY user_id, item_id
+"""
+
+RECOMMEND_TOP10_SQL = f"""
+SELECT user_id, item_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+FROM ({SCORE_ITEMS_SQL})
+QUALIFY rank <= 10
+"""
+
+RECOMMEND_EXCLUDE_RATED_SQL = f"""
+SELECT user_id, item_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+FROM ({SCORE_ITEMS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({CURRENT_RATINGS_SQL}) r WHERE r.user_id = s.user_id AND r.item_id = s.item_id)
+QUALIFY rank <= 10
+"""
+
+RECOMMEND_FOR_AUDIENCE_SQL = f"""
+SELECT * FROM ({RECOMMEND_TOP10_SQL}) t WHERE user_id IN (SELECT user_id FROM audience)
+"""
+
+ALREADY_RATED_SHARE_SQL = f"""
+WITH t AS ({RECOMMEND_TOP10_SQL}), r AS ({CURRENT_RATINGS_SQL})
+SELECT count(*) AS rows, count(DISTINCT t.user_id) AS users, count(r.user_id) AS rated_rows,
+       CASE WHEN count(*) > 0 THEN count(r.user_id) / count(*) END AS share
+FROM t LEFT JOIN r ON t.user_id = r.user_id AND t.item_id = r.item_id
+"""
+
+ITEM_RECOMMENDATION_COUNTS_SQL = f"""
+WITH t AS ({RECOMMEND_TOP10_SQL}), r AS ({CURRENT_RATINGS_SQL})
+SELECT t.item_id, count(*) AS users, count(r.user_id) AS already_rated, CAST(min(t.rank) AS INTEGER) AS best_rank
+FROM t LEFT JOIN r ON t.user_id = r.user_id AND t.item_id = r.item_id
+GROUP BY t.item_id
+"""
+
+FORMAT_RECOMMENDATIONS_SQL = f"""
+SELECT user_id, string_agg(CAST(item_id AS VARCHAR) || ':' || CAST(CAST(score AS FLOAT) AS VARCHAR), ' '
+                           ORDER BY rank) AS items
+FROM ({RECOMMEND_TOP10_SQL}) GROUP BY user_id
+"""
+
+WRITE_RECOMMENDATIONS_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) || chr(9) || items AS line FROM ({FORMAT_RECOMMENDATIONS_SQL})
+"""
+
+HOLDOUT_HIT_RATE_AT_10_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL}),
+held AS (SELECT user_id, item_id FROM r
+         QUALIFY count(*) OVER (PARTITION BY user_id) >= 2
+             AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, item_id) = 1),
+train AS (SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.user_id = r.user_id AND h.item_id = r.item_id)),
+cooc AS (SELECT a.item_id, b.item_id AS other_id, count(*) AS n FROM train a JOIN train b USING (user_id) GROUP BY ALL),
+scores AS (SELECT t.user_id, c.other_id AS item_id, sum(t.rating * c.n) AS score
+           FROM train t JOIN cooc c USING (item_id) WHERE t.user_id IN (SELECT user_id FROM held) GROUP BY ALL),
+recs AS (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank
+         FROM scores s
+         WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = s.user_id AND t.item_id = s.item_id)
+         QUALIFY rank <= 10)
+SELECT count(*) AS users, count(recs.rank) AS hits,
+       CASE WHEN count(*) > 0 THEN count(recs.rank) / count(*) END AS hit_rate,
+       coalesce(avg(coalesce(1.0 / recs.rank, 0.0)), 0.0) AS mean_reciprocal_rank
+FROM held LEFT JOIN recs USING (user_id, item_id)
+"""

@@ -34,6 +34,46 @@ def score_items(partials: DataFrame) -> DataFrame:
     return partials.groupBy("user_id", "item_id").agg(F.sum("partial").alias("score"))
 
 
+ROW_CHUNK = 50_000
+ITEMS_PER_SPLIT = 1_000
+
+
+def matrix_rows(cooc: DataFrame, row_chunk: int = ROW_CHUNK) -> DataFrame:
+    """The matrix packed as (via_id, cells) rows of at most about ``row_chunk`` (item_id, n) cells.
+
+    A popular item's row is cut into several chunks by a hash of the
+    neighbor, so no packed row grows with the catalog.
+    """
+    width = cooc.groupBy("item_id").agg(F.count(F.lit(1)).alias("_nb"))
+    chunk = F.pmod(F.xxhash64("other_id"), F.ceil(F.col("_nb") / F.lit(row_chunk)))
+    return (cooc.join(width, "item_id")
+            .groupBy(F.col("item_id").alias("via_id"), chunk.alias("_chunk"))
+            .agg(F.collect_list(F.struct(F.col("other_id").alias("j"), F.col("n").alias("n"))).alias("cells"))
+            .drop("_chunk"))
+
+
+def scores(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
+           items_per_split: int = ITEMS_PER_SPLIT) -> DataFrame:
+    """S(u, j) for every user of ``current`` and candidate j: (user_id, item_id, score).
+
+    The partial products are not shuffled one by one. Each rating is joined
+    to the packed matrix row of its item, the packed rows are shuffled to
+    their user (a user with k ratings is split over about k / items_per_split
+    tasks by a hash of the rated item) and only there expanded and summed;
+    the per-user sums are then shuffled once more to add up a split user.
+    """
+    k = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
+    split = F.pmod(F.xxhash64("via_id"), F.floor((F.col("_k") - 1) / F.lit(items_per_split)) + 1)
+    rated = (current.join(k, "user_id")
+             .select("user_id", F.col("item_id").alias("via_id"), "rating", split.alias("_split")))
+    packed = rated.join(matrix_rows(cooc, row_chunk), "via_id")
+    local = (packed.repartition("user_id", "_split")
+             .select("user_id", "_split", "rating", F.explode("cells").alias("c"))
+             .groupBy("user_id", "_split", F.col("c.j").alias("item_id"))
+             .agg(F.sum(F.col("rating") * F.col("c.n")).alias("_s")))
+    return local.groupBy("user_id", "item_id").agg(F.sum("_s").alias("score"))
+
+
 def top_n_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
     """Each user's n highest scores, ties to the smaller item_id; rank 1 is best, without gaps.
 
@@ -64,10 +104,10 @@ def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
     if cooc is None:
         rows = None if users is None else scored.select("item_id")
         cooc = cooccurrence(current, left_items=rows, rows_per_task=rows_per_task)
-    scores = score_items(partial_scores(scored, cooc, rows_per_task))
+    found = scores(scored, cooc)
     if exclude_rated:
-        scores = scores.join(scored.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return top_n_per_user(scores, n)
+        found = found.join(scored.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    return top_n_per_user(found, n)
 
 
 def already_rated_share(recs: DataFrame, current: DataFrame) -> DataFrame:

@@ -212,7 +212,7 @@ def partial_scores(spark, folder):
 def score_items(spark, folder):
     """Score of every candidate item for every user."""
     current = current_ratings(spark, folder)
-    return scoring.score_items(scoring.partial_scores(current, co.cooccurrence(current)))
+    return scoring.scores(current, co.cooccurrence(current))
 
 
 def top_n_per_user(spark, folder):

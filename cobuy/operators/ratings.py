@@ -19,11 +19,17 @@ def counting_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & is_finite("rating"))
 
 
-def dedupe_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per (user_id, item_id): the greatest counting rating; repeats are not summed."""
+def dedupe_ratings(ratings: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (user_id, item_id) among counting rows; repeats are not summed.
+
+    The survivor has the greatest ``order_by`` values (for example a rating
+    time), then the greatest rating; with no ``order_by`` it is simply the
+    greatest rating.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in order_by], F.col("rating").alias("_r")))
     return (counting_ratings(ratings)
             .groupBy("user_id", "item_id")
-            .agg(F.max("rating").alias("rating")))
+            .agg(best["_r"].alias("rating")))
 
 
 def latest_ratings(ratings: DataFrame, time_col: str = "rated_at") -> DataFrame:

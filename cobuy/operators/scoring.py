@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cobuy.operators.cooccurrence import COOCCURRENCE_SQL, CURRENT_RATINGS_SQL, cooccurrence
 from cobuy.operators.skew import DEFAULT_ROWS_PER_TASK, fanout_join
+from cobuy.session import materialize
 
 
 def partial_scores(current: DataFrame, cooc: DataFrame,
@@ -88,7 +89,7 @@ def top_n_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
 
 def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
               exclude_rated: bool = False, cooc: DataFrame | None = None,
-              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK, reuse: bool = True) -> DataFrame:
     """Current ratings in, each user's n best items out: (user_id, item_id, score, rank).
 
     ``users`` (a DataFrame with ``user_id``) limits who is scored; the matrix
@@ -96,8 +97,11 @@ def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
     the matrix rows of the scored users' items are computed. ``cooc`` reuses
     a matrix computed before. ``exclude_rated`` drops items the user already
     rated before the cut, so a user still gets n rows when n unrated
-    candidates exist.
+    candidates exist. ``reuse`` writes the current ratings once to the
+    checkpoint folder, since they feed several branches of the plan.
     """
+    if reuse:
+        current = materialize(current)
     scored = current
     if users is not None:
         scored = current.join(users.select("user_id").distinct(), "user_id", "left_semi")

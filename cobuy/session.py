@@ -35,3 +35,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint folder for one run's intermediate table."""
     return f"{checkpoint_dir(spark).rstrip('/')}/cobuy-{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where one result feeds several branches of a plan (each branch
+    would otherwise recompute it with its own shuffles) and to cut long
+    lineages, so a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    # an even spread keeps every later stage that streams these rows fully parallel
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts).checkpoint(eager=True)

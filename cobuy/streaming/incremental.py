@@ -93,7 +93,7 @@ def refresh_recommendations_step(spark: SparkSession, warehouse: str, events: Da
                 .unionByName(current.join(touched_items, "item_id", "left_semi").select("user_id"))
                 .distinct())
     cooc = matrix_store(spark, warehouse).read()
-    recs = recommend(current, n=n, users=affected, cooc=cooc)
+    recs = recommend(current, n=n, users=affected, cooc=cooc, reuse=False)
     replace_users(recommendation_store(spark, f"{warehouse.rstrip('/')}/recommendations"), affected, recs)
 
 

@@ -106,3 +106,37 @@ def test_current_product_tie_breaks(spark):
         .selectExpr("product_id", "name", "price", "cast(updated_at as timestamp) as updated_at")
     got = {r.product_id: (r.name, r.price) for r in catalog.dedupe_products(df).collect()}
     assert got == {1: ("b", None), 2: (None, "1")}
+
+
+def test_error_modes(spark):
+    from cobuy.sources import feeds
+    # made-up feed lines, one of them malformed on purpose
+    lines = spark.createDataFrame([("f", 0, "1 bolt 0.50"), ("f", 12, "x1 gear 12"), ("f", 23, "1,2,3")],
+                                  "file_name string, byte_offset bigint, value string")
+    assert feeds.split_records(feeds.tokenize(lines), on_malformed="drop").count() == 1
+    with pytest.raises(Exception, match="malformed key"):
+        feeds.split_records(feeds.tokenize(lines), on_malformed="error").collect()
+    with pytest.raises(Exception, match="malformed rating line"):
+        feeds.read_ratings(lines, on_malformed="error").collect()
+    orders = spark.createDataFrame([("9", "20240101", 5, "1", None)],
+                                   "order_id string, order_date string, product_id bigint, quantity string, "
+                                   "received_at timestamp")
+    products = spark.createDataFrame([(1, "bolt", "0.50")], "product_id bigint, name string, price string")
+    assert catalog.enrich_orders(orders, products).count() == 0
+    with pytest.raises(Exception, match="without a catalog product"):
+        catalog.enrich_orders(orders, products, on_missing="error").collect()
+
+
+def test_sorted_sink_across_many_part_files(spark, tmp):
+    from cobuy.sources.text_sink import write_order_details
+    rows = [(f"o{i}", "20240101", (i * 7919) % 997, "n", "1", "2") for i in range(3000)]
+    df = spark.createDataFrame(rows, "order_id string, order_date string, product_id bigint, name string, "
+                                     "price string, quantity string").repartition(9)
+    write_order_details(df, f"{tmp}/out")
+    keys = []
+    for name in sorted(f for f in os.listdir(f"{tmp}/out") if f.startswith("part-")):
+        with open(os.path.join(tmp, "out", name), encoding="utf-8") as f:
+            keys += [int(line.split(" ")[2]) for line in f.read().splitlines()]
+    assert len(keys) == 3000 and keys == sorted(keys)
+    with pytest.raises(Exception):
+        write_order_details(df, f"{tmp}/out")

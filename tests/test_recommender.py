@@ -130,3 +130,10 @@ def test_plan_has_no_python_udf_or_cartesian_product_and_cuts_top_n_early(spark)
 @pytest.mark.parametrize("rows", [[]])
 def test_empty_input_gives_empty_output(spark, rows):
     assert scoring.recommend(current_of(spark, rows)).count() == 0
+
+
+def test_dedupe_with_order_takes_latest_not_greatest(spark):
+    df = spark.createDataFrame([(1, 10, 5.0, 1), (1, 10, 2.0, 2), (1, 20, 1.0, 1)],
+                               "user_id bigint, item_id bigint, rating double, t int")
+    got = {(r.user_id, r.item_id): r.rating for r in rt.dedupe_ratings(df, order_by=("t",)).collect()}
+    assert got == {(1, 10): 2.0, (1, 20): 1.0}

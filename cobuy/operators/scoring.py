@@ -37,42 +37,92 @@ def score_items(partials: DataFrame) -> DataFrame:
 
 ROW_CHUNK = 50_000
 ITEMS_PER_SPLIT = 1_000
+CELLS_PER_TASK = 4_000_000
 
 
 def matrix_rows(cooc: DataFrame, row_chunk: int = ROW_CHUNK) -> DataFrame:
-    """The matrix packed as (via_id, cells) rows of at most about ``row_chunk`` (item_id, n) cells.
+    """The matrix packed as (via_id, js, ns) rows: parallel arrays of at most about ``row_chunk`` cells.
 
     A popular item's row is cut into several chunks by a hash of the
-    neighbor, so no packed row grows with the catalog.
+    neighbor, so no packed row grows with the catalog. Two primitive arrays
+    take half the bytes of an array of (item, count) structs.
     """
     width = cooc.groupBy("item_id").agg(F.count(F.lit(1)).alias("_nb"))
     chunk = F.pmod(F.xxhash64("other_id"), F.ceil(F.col("_nb") / F.lit(row_chunk)))
+    cells = F.sort_array(F.collect_list(F.struct("other_id", "n")))
     return (cooc.join(width, "item_id")
             .groupBy(F.col("item_id").alias("via_id"), chunk.alias("_chunk"))
-            .agg(F.collect_list(F.struct(F.col("other_id").alias("j"), F.col("n").alias("n"))).alias("cells"))
-            .drop("_chunk"))
+            .agg(cells.alias("_cells"))
+            .select("via_id", F.col("_cells.other_id").alias("js"), F.col("_cells.n").alias("ns")))
 
 
-def scores(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
-           items_per_split: int = ITEMS_PER_SPLIT) -> DataFrame:
-    """S(u, j) for every user of ``current`` and candidate j: (user_id, item_id, score).
+def scoring_partitions(current: DataFrame, cooc: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> int:
+    """Tasks for the per-user sums: one per ``cells_per_task`` partial products, at least the shuffle default.
 
-    The partial products are not shuffled one by one. Each rating is joined
-    to the packed matrix row of its item, the packed rows are shuffled to
-    their user (a user with k ratings is split over about k / items_per_split
-    tasks by a hash of the rated item) and only there expanded and summed;
-    the per-user sums are then shuffled once more to add up a split user.
+    Spark sizes partitions by their input bytes, but here a few packed bytes
+    expand into many rows and groups; counting the products up front keeps
+    every task's hash map in memory. Runs one small job over the ratings and
+    the matrix row lengths.
     """
+    width = cooc.groupBy("item_id").agg(F.count(F.lit(1)).alias("_nb"))
+    total = current.join(width, "item_id").agg(F.sum("_nb")).first()[0] or 0
+    default = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-total // cells_per_task))
+
+
+def _rated(current: DataFrame, items_per_split: int) -> DataFrame:
+    """Ratings keyed by the rated item, with ``_fan``: the number of tasks their user is split over."""
     k = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    split = F.pmod(F.xxhash64("via_id"), F.floor((F.col("_k") - 1) / F.lit(items_per_split)) + 1)
-    rated = (current.join(k, "user_id")
-             .select("user_id", F.col("item_id").alias("via_id"), "rating", split.alias("_split")))
-    packed = rated.join(matrix_rows(cooc, row_chunk), "via_id")
-    local = (packed.repartition("user_id", "_split")
-             .select("user_id", "_split", "rating", F.explode("cells").alias("c"))
-             .groupBy("user_id", "_split", F.col("c.j").alias("item_id"))
-             .agg(F.sum(F.col("rating") * F.col("c.n")).alias("_s")))
-    return local.groupBy("user_id", "item_id").agg(F.sum("_s").alias("score"))
+    fan = (F.floor((F.col("_k") - 1) / F.lit(items_per_split)) + 1).cast("int")
+    return current.join(k, "user_id").select("user_id", F.col("item_id").alias("via_id"), "rating", fan.alias("_fan"))
+
+
+def _expand(packed: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """Shuffle packed rows on ``keys`` and sum rating x count per keys and candidate in each task."""
+    moved = packed.repartition(partitions, *keys) if partitions else packed.repartition(*keys)
+    return (moved.select(*keys, "rating", "_mark", F.inline(F.arrays_zip("js", "ns")))
+            .groupBy(*keys, F.col("js").alias("item_id"))
+            .agg(F.sum(F.col("rating") * F.col("ns")).alias("score"), F.max("_mark").alias("_rated")))
+
+
+def score_parts(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
+                items_per_split: int = ITEMS_PER_SPLIT, partitions: int | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """S(u, j) as two DataFrames (user_id, item_id, score, _rated): light users and heavy users.
+
+    The partial products are not shuffled one by one. Each rating is joined
+    to the packed matrix row of its item and the packed rows are shuffled to
+    their user, where they are expanded and summed. A light user's sums are
+    final in that task, and its result stays partitioned by user. A heavy
+    user (more than ``items_per_split`` ratings) is split over several tasks
+    by a hash of the rated item, and its partial sums are added up after one
+    more, much smaller, shuffle. ``_rated`` flags items the user rated.
+    """
+    rated = _rated(current, items_per_split)
+    rows = matrix_rows(cooc, row_chunk)
+    marks = current.select("user_id", "item_id")
+
+    def packed(users: DataFrame, extra: list) -> DataFrame:
+        found = users.join(rows, "via_id").select("user_id", *extra, "rating", "js", "ns", F.lit(False).alias("_mark"))
+        own = (marks.join(users.select("user_id", *extra).distinct(), "user_id")
+               .select("user_id", *extra, F.lit(0.0).alias("rating"), F.array("item_id").alias("js"),
+                       F.array(F.lit(0).cast("bigint")).alias("ns"), F.lit(True).alias("_mark")))
+        return found.unionByName(own)
+
+    light_users = rated.where(F.col("_fan") == 1)
+    light = _expand(packed(light_users, []), ["user_id"], partitions)
+    heavy_users = (rated.where(F.col("_fan") > 1)
+                   .withColumn("_split", F.pmod(F.xxhash64("via_id"), F.col("_fan")).cast("int")))
+    heavy = (_expand(packed(heavy_users, ["_split"]), ["user_id", "_split"], partitions)
+             .groupBy("user_id", "item_id").agg(F.sum("score").alias("score"), F.max("_rated").alias("_rated")))
+    return light, heavy
+
+
+def scores(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
+           items_per_split: int = ITEMS_PER_SPLIT, partitions: int | None = None) -> DataFrame:
+    """S(u, j) for every user of ``current`` and candidate j: (user_id, item_id, score)."""
+    light, heavy = score_parts(current, cooc, row_chunk, items_per_split, partitions)
+    return light.unionByName(heavy).select("user_id", "item_id", "score")
 
 
 def top_n_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
@@ -89,7 +139,8 @@ def top_n_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
 
 def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
               exclude_rated: bool = False, cooc: DataFrame | None = None,
-              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK, reuse: bool = True) -> DataFrame:
+              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK, reuse: bool = True,
+              items_per_split: int = ITEMS_PER_SPLIT) -> DataFrame:
     """Current ratings in, each user's n best items out: (user_id, item_id, score, rank).
 
     ``users`` (a DataFrame with ``user_id``) limits who is scored; the matrix
@@ -97,8 +148,9 @@ def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
     the matrix rows of the scored users' items are computed. ``cooc`` reuses
     a matrix computed before. ``exclude_rated`` drops items the user already
     rated before the cut, so a user still gets n rows when n unrated
-    candidates exist. ``reuse`` writes the current ratings once to the
-    checkpoint folder, since they feed several branches of the plan.
+    candidates exist. ``reuse`` writes the current ratings and the matrix
+    once to the checkpoint folder, since each feeds several branches of the
+    plan, and sizes the scoring tasks from the matrix.
     """
     if reuse:
         current = materialize(current)
@@ -108,10 +160,14 @@ def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
     if cooc is None:
         rows = None if users is None else scored.select("item_id")
         cooc = cooccurrence(current, left_items=rows, rows_per_task=rows_per_task)
-    found = scores(scored, cooc)
+        if reuse:
+            cooc = materialize(cooc)
+    partitions = scoring_partitions(scored, cooc) if reuse else None
+    light, heavy = score_parts(scored, cooc, items_per_split=items_per_split, partitions=partitions)
     if exclude_rated:
-        found = found.join(scored.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return top_n_per_user(found, n)
+        light, heavy = light.where(~F.col("_rated")), heavy.where(~F.col("_rated"))
+    # a user is either light or heavy, so the two top-n results never overlap
+    return top_n_per_user(light, n).unionByName(top_n_per_user(heavy, n))
 
 
 def already_rated_share(recs: DataFrame, current: DataFrame) -> DataFrame:

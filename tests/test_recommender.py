@@ -137,3 +137,11 @@ def test_dedupe_with_order_takes_latest_not_greatest(spark):
                                "user_id bigint, item_id bigint, rating double, t int")
     got = {(r.user_id, r.item_id): r.rating for r in rt.dedupe_ratings(df, order_by=("t",)).collect()}
     assert got == {(1, 10): 2.0, (1, 20): 1.0}
+
+
+@pytest.mark.parametrize("exclude", [False, True])
+def test_heavy_user_path_gives_the_same_top_n(spark, exclude):
+    cur = random_ratings(spark)
+    light = scoring.recommend(cur, exclude_rated=exclude)
+    split = scoring.recommend(cur, exclude_rated=exclude, items_per_split=2)
+    assert sorted(light.collect()) == sorted(split.collect())

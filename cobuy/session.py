@@ -37,14 +37,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/cobuy-{name}-{uuid.uuid4().hex}"
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+                or sc.getConf().get("spark.checkpoint.dir"))
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and read it from there.
 
     Used where one result feeds several branches of a plan (each branch
     would otherwise recompute it with its own shuffles) and to cut long
     lineages, so a lost executor costs a re-read, not a recomputation.
+    Without a configured checkpoint folder the plan is left as it is.
     """
     spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
     checkpoint_dir(spark)
     # an even spread keeps every later stage that streams these rows fully parallel
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

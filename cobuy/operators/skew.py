@@ -54,4 +54,8 @@ def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread: Se
     copied_right = (right.join(hot, on, "left")
                     .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fan"), F.lit(1)) - 1)))
                     .drop("_fan"))
-    return salted_left.join(copied_right, on + ["_salt"]).drop("_salt")
+    # the inputs are small next to the output, so their size must not decide the number of join tasks
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = on + ["_salt"]
+    return (salted_left.repartition(tasks, *keys)
+            .join(copied_right.repartition(tasks, *keys), keys).drop("_salt"))

@@ -145,3 +145,14 @@ def test_heavy_user_path_gives_the_same_top_n(spark, exclude):
     light = scoring.recommend(cur, exclude_rated=exclude)
     split = scoring.recommend(cur, exclude_rated=exclude, items_per_split=2)
     assert sorted(light.collect()) == sorted(split.collect())
+
+
+def test_variants_equal_the_exact_result_at_their_limits(spark):
+    from cobuy.operators.estimates import approx_top_pairs
+    from cobuy.plans.recommender import capped_recommend, sampled_recommend
+    cur = random_ratings(spark)
+    exact_pairs = sorted(co.top_pairs(co.cooccurrence(cur), 20).collect())
+    assert sorted(approx_top_pairs(cur, 20, candidate_items=1000).collect()) == exact_pairs
+    exact = sorted(scoring.recommend(cur).collect())
+    assert sorted(capped_recommend(cur, max_items=10_000).collect()) == exact
+    assert sorted(sampled_recommend(cur, fraction=1.0).collect()) == exact

@@ -156,3 +156,28 @@ def test_variants_equal_the_exact_result_at_their_limits(spark):
     exact = sorted(scoring.recommend(cur).collect())
     assert sorted(capped_recommend(cur, max_items=10_000).collect()) == exact
     assert sorted(sampled_recommend(cur, fraction=1.0).collect()) == exact
+
+
+def test_factorization_ranks_each_users_predictions(spark):
+    import random
+    from cobuy.operators.factorization import factorization_recommend
+    rnd = random.Random(11)
+    # made-up ratings: two taste groups that like different halves of the catalog
+    rows = []
+    for u in range(40):
+        liked = range(0, 10) if u % 2 == 0 else range(10, 20)
+        for i in rnd.sample(list(liked), 6):
+            rows.append((u, i, 5.0))
+        for i in rnd.sample([x for x in range(20) if x not in liked], 2):
+            rows.append((u, i, 1.0))
+    recs = factorization_recommend(spark, current_of(spark, rows), n=5).collect()
+    by_user = {}
+    for r in recs:
+        by_user.setdefault(r.user_id, []).append(r)
+    assert len(by_user) == 40
+    for u, got in by_user.items():
+        got.sort(key=lambda r: r.rank)
+        assert [r.rank for r in got] == list(range(1, 6))
+        assert all(a.score >= b.score for a, b in zip(got, got[1:]))
+    liked_hits = sum((r.item_id < 10) == (r.user_id % 2 == 0) for r in recs)
+    assert liked_hits >= 0.8 * len(recs)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +58,17 @@ def materialize(df):
     # an even spread keeps every later stage that streams these rows fully parallel
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(parts).checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it from there.
+
+    Later readers fetch only the columns they need, and a lost executor costs a
+    re-read. The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

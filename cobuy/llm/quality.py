@@ -21,20 +21,22 @@ from pyspark.sql import functions as F
 from cobuy.llm.labelled import labelled_sample
 from cobuy.llm.words import hash_strings, map_text_slices, mix, split_words, text_numbers, texts_of
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 REPEATED = np.uint64(0x5EED)
 
 
 class QualityModel(NamedTuple):
-    weights: np.ndarray  # by bucket
+    buckets: np.ndarray  # those of the n-grams in use
+    ratios: np.ndarray  # their log-count ratios
+    weights: np.ndarray  # for their indicators, once scaled by the ratios
     bias: float
     slope: float
     shift: float
 
 
 def _shapes(vocabulary: pa.Array) -> pa.Array:
-    for pattern, mark in ((r"\\p{Lu}[\\p{Lu}\\p{M}]+", "AA"), (r"\\p{Lu}", "A"), (r"[\\p{Ll}\\p{Lo}\\p{M}]+", "a"), (r"\\p{N}+", "9")):
-        vocabulary = pc.replace_substring_regex(vocabulary, pattern.replace("\\\\", "\\"), mark)
+    for pattern, mark in ((r"\p{Lu}[\p{Lu}\p{M}]+", "AA"), (r"\p{Lu}", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "9")):
+        vocabulary = pc.replace_substring_regex(vocabulary, pattern, mark)
     return vocabulary
 
 
@@ -94,3 +96,82 @@ def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         if np.abs(slope).max() < 1e-6:
             break
     return float(max(at[0], 1e-3)), float(at[1])
+
+
+def _spread(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``values`` by bucket, 0 elsewhere."""
+    out = np.zeros(BUCKETS)
+    out[buckets] = values
+    return out
+
+
+def _count_buckets(part: pa.RecordBatch) -> pa.RecordBatch:
+    numbers, buckets = ngram_indicators(texts_of(part), np.ones(BUCKETS, bool))
+    labels = part.column("label").to_numpy(zero_copy_only=False)
+    seen, place, total = np.unique(buckets, return_inverse=True, return_counts=True)
+    good = np.bincount(place, labels[numbers], len(seen)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (seen, good, total)], ["bucket", "good", "total"])
+
+
+def _list_buckets(wanted: np.ndarray):
+    def make(part: pa.RecordBatch) -> pa.RecordBatch:
+        numbers, buckets = ngram_indicators(texts_of(part), wanted)
+        ends = np.searchsorted(numbers, np.arange(part.num_rows + 1))
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(buckets, pa.int32())),
+                                           part.column("label")], ["buckets", "label"])
+
+    return make
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, cost: float = 1.0, passes: int = 12) -> QualityModel:
+    """Fit the model on at most ``max_rows`` labelled documents.
+
+    ``labels`` holds doc_id and quality (1 good, 0 bad). N-grams in fewer than
+    three of the documents, or one in 500, are left out. A fifth of the rows fits the
+    logistic curve. Without labels of both kinds every text scores the share of
+    good ones (0.5 if there are none).
+    """
+    sample = labelled_sample(docs, labels, "quality", max_rows)
+    least = max(3, sample.count() // 500)
+    counts = map_text_slices(sample, _count_buckets, "bucket bigint, good bigint, total bigint") \
+        .groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("total").alias("total")).where(F.col("total") >= least).toPandas()
+    buckets = counts["bucket"].to_numpy(np.int64)
+    good, total = _spread(buckets, counts["good"]), _spread(buckets, counts["total"])
+    rows = map_text_slices(sample, _list_buckets(total > 0), "buckets array<int>, label int").toArrow()
+    marks = rows.column("label").to_numpy()
+    if len(set(marks)) < 2:
+        share = min(max(marks.mean(), 1e-6), 1 - 1e-6) if len(marks) else 0.5
+        return QualityModel(buckets[:0], np.zeros(0), np.zeros(0), 0.0, 1.0, float(np.log(share / (1 - share))))
+    ratios = np.where(total > 0, np.log((good + 1) / (total - good + 1) * ((marks == 0).sum() + 2) / ((marks == 1).sum() + 2)), 0.0)
+    lists = [np.asarray(r.values) for r in rows.column("buckets")]
+    held = np.arange(len(lists)) % 5 == 0
+    weights, bias = _fit_hinge([r for r, h in zip(lists, held) if not h], marks[~held], ratios, cost, passes)
+    own = [r for r, h in zip(lists, held) if h]
+    numbers = np.repeat(np.arange(len(own)), [len(r) for r in own])
+    margins = _margins(len(own), numbers, np.concatenate(own) if own else numbers, ratios, weights, bias)
+    slope, shift = _fit_curve(margins, marks[held])
+    return QualityModel(buckets, ratios[buckets], weights[buckets], bias, slope, shift)
+
+
+def _scores(texts: pa.Array, model: QualityModel) -> np.ndarray:
+    ratios, weights = _spread(model.buckets, model.ratios), _spread(model.buckets, model.weights)
+    numbers, buckets = ngram_indicators(texts, ratios != 0)
+    margins = _margins(len(texts), numbers, buckets, ratios, weights, model.bias)
+    filled = pc.match_substring_regex(texts, r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
+    return np.where(filled, 1 / (1 + np.exp(-np.clip(model.slope * margins + model.shift, -30, 30))), 0.0)
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """doc_id and score (0 to 1, higher: likelier good) of every row of ``docs``; a text without words scores 0."""
+    def make(part: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(_scores(texts_of(part), model))], ["doc_id", "score"])
+
+    return map_text_slices(docs.select("doc_id", "text"), make, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, limit: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose texts score at least ``limit``."""
+    def make(part: pa.RecordBatch) -> pa.RecordBatch:
+        return part.filter(pa.array(_scores(texts_of(part), model) >= limit))
+
+    return map_text_slices(docs, make, docs.schema)

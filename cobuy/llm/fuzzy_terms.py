@@ -97,7 +97,7 @@ class TermMatcher:
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the number of its term (-1: none) and the edits made (0 or 1)."""
         lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        chars = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
+        chars = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le", "surrogatepass"), np.uint32)
         starts = np.cumsum(lengths) - lengths
         state = np.zeros(len(words), np.int32)
         for i in range(self.longest + 1):

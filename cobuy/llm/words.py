@@ -77,7 +77,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every task."""
-    return pd.util.hash_array(np.asarray(strings.to_pylist(), dtype=object), categorize=False).astype(np.uint64)
+    return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False).astype(np.uint64)
 
 
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

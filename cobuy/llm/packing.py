@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.word_ids import SLICE_BYTES, word_encoder
-from cobuy.llm.words import text_slices, texts_of
+from cobuy.llm.words import strings_from, text_slices, texts_of
 from cobuy.session import stored
 
 BINS = 128
@@ -202,8 +202,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end: int) -> D
             piece = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             begin = starts[rows] + piece * capacity
             stop = np.minimum(begin + capacity, starts[rows + 1])
-            ends = np.concatenate((begin, stop[-1:])) * 4  # pieces lie side by side
-            held = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+            held = strings_from(np.append(begin, stop[-1:]) * 4, ids, pa.binary())  # pieces lie side by side
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(piece * np.int64(capacity)),
                  pa.array(stop - begin), held], ["doc_id", "piece", "start", "length", "ids"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.wavelet import WaveletMatrix
 from cobuy.llm.word_ids import SLICE_BYTES, word_encoder
-from cobuy.llm.words import text_slices, texts_of
+from cobuy.llm.words import strings_from, text_slices, texts_of
 
 SHARD_TOKENS = 2 << 20
 
@@ -101,7 +101,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             ids = open_shard(row.column("body")[0].as_py()).decode()
             ends = row.column("ends").flatten().to_numpy()
             starts = np.concatenate(([0], ends[:-1]))
-            held = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.concatenate(([0], ends * 4)).astype(np.int32)), pa.py_buffer(ids)])
+            held = strings_from(np.append(0, ends) * 4, ids, pa.binary())
             yield pa.RecordBatch.from_arrays([row.column("doc_ids").flatten(), pa.array(starts + row.column("start")[0].as_py()), pa.array(ends - starts), held],
                                              ["doc_id", "start", "n_tokens", "ids"])
 

@@ -57,6 +57,19 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
     return pc.fill_null(batch.column(column).cast(pa.string()), "")
 
 
+def string_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string starts (one more than strings), and the bytes of all of them."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset) if len(strings) else np.zeros(1, np.int32)
+    data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+    return bounds - bounds[0], data[bounds[0]:bounds[-1]]
+
+
+def strings_from(bounds: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The strings (or binary values) of ``kind`` that lie in ``data`` between ``bounds``, which count bytes."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def split_words(texts: pa.Array) -> Words:
     lists = pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()

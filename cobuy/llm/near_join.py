@@ -161,18 +161,10 @@ def _meetings(texts: DataFrame) -> DataFrame:
         "tree", "branch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "copy_key")
 
 
-def join_near_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
-    """doc_id, class_id and n_links of each row of ``docs``.
-
-    Two documents are linked if their sets of ``size``-word n-grams have a
-    Jaccard similarity of at least ``threshold``. ``n_links`` counts the other
-    documents a document is linked to, exact copies included. ``class_id`` is
-    the least doc_id among all documents it reaches over links. A pair at the
-    threshold is found with probability ``recall``, a nearer one with more.
+def _text_classes(docs: DataFrame, threshold: float, size: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The rows' keys (doc_id, copy_key: null without words), and class_id, n_links and ``head`` of each distinct text.
 
-    A text of fewer words counts as one n-gram. Null and empty texts have no
-    links and are a class of their own. Repeated rows are copies of each other,
-    and two rows with one id but different texts are compared like any others.
+    The head of a class is the text whose first document names the class.
     """
     key = F.md5("text")
     signed = stored(map_text_slices(docs.select("doc_id", "text", key.alias("copy_key")), _sign(size, prefix_length(threshold, recall)),
@@ -195,8 +187,41 @@ def join_near_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, reca
         .join(links.groupBy("copy_key").agg(F.sum("links").alias("links")), "copy_key", "left") \
         .select("copy_key", "first_id", F.coalesce("component", "copy_key").alias("component"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    heads = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    known = known.join(heads, "component").select("copy_key", "class_id", "n_links")
-    ids = signed.select("doc_id", F.when(F.col("branches").isNotNull(), F.col("copy_key")).alias("copy_key"))
-    return ids.join(known, "copy_key", "left").select(
+    heads = known.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "copy_key")).alias("first"))
+    known = known.join(heads, "component").select(
+        "copy_key", F.col("first.first_id").alias("class_id"), "n_links", (F.col("copy_key") == F.col("first.copy_key")).alias("head"), "first_id")
+    return signed.select("doc_id", F.when(F.col("branches").isNotNull(), F.col("copy_key")).alias("copy_key")), known
+
+
+def join_near_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
+    """doc_id, class_id and n_links of each row of ``docs``.
+
+    Two documents are linked if their sets of ``size``-word n-grams have a
+    Jaccard similarity of at least ``threshold``. ``n_links`` counts the other
+    documents a document is linked to, exact copies included. ``class_id`` is
+    the least doc_id among all documents it reaches over links. A pair at the
+    threshold is found with probability ``recall``, a nearer one with more.
+
+    A text of fewer words counts as one n-gram. Null and empty texts have no
+    links and are a class of their own. Repeated rows are copies of each other,
+    and two rows with one id but different texts are compared like any others.
+    """
+    rows, texts = _text_classes(docs, threshold, size, recall)
+    return rows.join(texts, "copy_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def drop_near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
+    """``docs``, all columns as they are, with one document left of each class of :func:`join_near_texts`.
+
+    The one with the least id stays. Texts without words are no copies of each
+    other and all stay, but of rows equal in id and text only one does.
+    """
+    rows, texts = _text_classes(docs, threshold, size, recall)
+    row_key = F.concat_ws(":", F.coalesce("_text", F.lit("-")), F.col("doc_id").cast("string"))
+    heads = texts.where("head").select(F.col("copy_key").alias("_text"), F.col("first_id").alias("doc_id"))
+    empty = rows.where("copy_key is null").select(F.lit(None).cast("string").alias("_text"), "doc_id")
+    kept = heads.unionByName(empty).select(row_key.alias("_row"))
+    has_words = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.md5("text"))
+    return docs.withColumn("_text", has_words).withColumn("_row", row_key).join(kept, "_row", "left_semi") \
+        .dropDuplicates(["_row"]).select(*docs.columns)

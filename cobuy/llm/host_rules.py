@@ -100,7 +100,8 @@ def judge_by_host(docs: DataFrame, host: str = "source", max_rate: float = 0.5)
     Other columns of ``docs`` are not read and may have any name.
     """
     measured = stored(measure_texts(docs, host).withColumn("base_failed", base_failed()), "host-rules")
-    rates = host_rates(measured, F.col("base_failed")).select("host", F.col("rate").alias("host_rate"))
+    # once stored, the rates have a known size: few are broadcast, many are joined by a shuffle that splits large hosts
+    rates = stored(host_rates(measured, F.col("base_failed")).select("host", F.col("rate").alias("host_rate")), "host-rates")
     return measured.join(rates, "host", "left").select(
         "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_rate)).alias("kept"),
         "host", "host_rate")

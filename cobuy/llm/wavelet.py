@@ -28,9 +28,9 @@ class WaveletMatrix:
             bits = ((order >> np.uint32(levels - 1 - level)) & np.uint32(1)).astype(bool)
             packed = np.packbits(bits)
             planes[level, :len(packed)] = packed
-            low = order[~bits]
+            low = np.flatnonzero(~bits)  # much faster to gather by than the mask itself
             zeros[level] = len(low)
-            order = np.concatenate((low, order[bits]))
+            order = np.concatenate((order[low], order[np.flatnonzero(bits)]))
         counts = np.bitwise_count(planes).reshape(levels, -1, BLOCK // 8).sum(axis=2, dtype=np.int64)
         ones = np.concatenate((np.zeros((levels, 1), np.int64), np.cumsum(counts, axis=1)), axis=1).astype(np.uint32)
         return cls(len(ids), planes, zeros, ones)
@@ -112,7 +112,7 @@ class WaveletMatrix:
         for level in reversed(range(self.levels)):
             bits = np.unpackbits(self.planes[level], count=self.size).astype(bool)
             merged = np.empty(self.size, np.uint32)
-            merged[~bits] = order[:self.zeros[level]]
-            merged[bits] = order[self.zeros[level]:] | np.uint32(1 << (self.levels - 1 - level))
+            merged[np.flatnonzero(~bits)] = order[:self.zeros[level]]
+            merged[np.flatnonzero(bits)] = order[self.zeros[level]:] | np.uint32(1 << (self.levels - 1 - level))
             order = merged
         return order

@@ -30,7 +30,7 @@ from cobuy.llm.word_ids import SLICE_BYTES
 from cobuy.llm.words import string_buffers, strings_from, text_slices, texts_of
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 MOST_BUCKETS = 4096
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Last bytes of the white space beyond ASCII, as numbers of three bytes; those of two bytes stand alone.
@@ -73,8 +73,14 @@ def _pack(**columns: pa.Array) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _unpack(packed: bytes, column: str) -> pa.Array:
-    return pa.ipc.open_stream(packed).read_next_batch().column(column)
+def _unpack(packed: bytes) -> dict[str, pa.Array]:
+    """The columns of one or more packed strings in a row."""
+    source, found = pa.BufferReader(packed), {}
+    while source.tell() < len(packed):
+        stream = pa.ipc.open_stream(source)
+        for batch in stream:
+            found |= zip(batch.schema.names, batch.columns)
+    return found
 
 
 def _block(texts: pa.Array, buckets: int) -> tuple[str, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -123,12 +129,13 @@ def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
                 if len(known) > REMEMBERED:
                     known.clear()
                 found = []
-                for word in _unpack(words.as_py(), "words").to_numpy(zero_copy_only=False).tolist():
+                for word in _unpack(words.as_py())["words"].to_numpy(zero_copy_only=False).tolist():
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = array("I", encoding.encode_ordinary(word)).tobytes()
                     found.append(ids)
-                packed.append(_pack(ids=pa.array(found, pa.binary())))
+                sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+                packed.append(_pack(sizes=pa.array(sizes)) + _pack(ids=pa.array(np.frombuffer(b"".join(found), np.uint32))))
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(packed, pa.binary())], ["block", "bucket", "ids"])
 
     def positions(batches):
@@ -136,7 +143,7 @@ def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
             key, codes, starts, _, _ = _block(texts_of(part), buckets)
             ends = pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), pa.array(starts, pa.int64()))
             ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), pa.concat_arrays([part.column("doc_id")]))
-            yield pa.RecordBatch.from_arrays([pa.array([key]), ids, ends, pa.array([_pack(codes=pa.array(codes, pa.int32()))], pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array([key]), ids, ends, pa.array([_pack(low=pa.array(codes & 255, pa.uint8()), middle=pa.array(codes >> 8 & 255, pa.uint8()), high=pa.array(codes >> 16, pa.int32()))], pa.binary())],
                                              ["block", "doc_ids", "starts", "codes"])
 
     def reassemble(batches):
@@ -154,16 +161,19 @@ def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
 
 def _join_ids(doc_ids: pa.Array, starts: np.ndarray, codes: bytes, parts: list[dict] | None) -> pa.RecordBatch:
     """The ids of a block's documents, from their codes and the encoded dictionary."""
-    codes = _unpack(codes, "codes").to_numpy()
+    low, middle, high = (_unpack(codes)[part].to_numpy().astype(np.int32) for part in ("low", "middle", "high"))
+    codes = low | middle << 8 | high << 16
     if parts is None and len(codes):
         raise ValueError("the documents changed between two reads; store them first")
     by_bucket = {p["bucket"]: p["ids"] for p in parts or []}  # equal blocks bring equal parts
-    words = pa.concat_arrays([pa.array([], pa.binary()), *(_unpack(by_bucket[b], "ids") for b in sorted(by_bucket))])
-    bounds, data = string_buffers(words)
-    flat, bounds = data.copy().view(np.uint32), bounds // 4
-    lengths = np.diff(bounds)[codes]
-    ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-    ids = flat[np.repeat(bounds[codes] - ends[:-1], lengths) + np.arange(ends[-1])]
+    words = [_unpack(by_bucket[b]) for b in sorted(by_bucket)]
+    sizes = np.concatenate([np.empty(0, np.int32), *(w["sizes"].to_numpy() for w in words)])
+    flat = np.concatenate([np.empty(0, np.uint32), *(w["ids"].to_numpy() for w in words)])
+    lengths = sizes[codes]
+    ends = np.append(np.int32(0), np.cumsum(lengths, dtype=np.int32))
+    places = np.repeat((np.cumsum(sizes, dtype=np.int32) - sizes)[codes] - ends[:-1], lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    ids = flat[places]
     bounds = ends[starts]
     return pa.RecordBatch.from_arrays([doc_ids, pa.array(np.diff(bounds), pa.int64()), strings_from(4 * bounds, ids.astype(np.uint32), pa.binary())],
                                       ["doc_id", "n_tokens", "ids"])
@@ -183,11 +193,13 @@ def decode_bytes(tokens: DataFrame, ranks: str) -> DataFrame:
             pieces[number] = token
         sizes = np.array([len(p) for p in pieces], np.int64)
         flat, begins = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
-        for part in (p for b in batches for p in text_slices(b, "ids", SLICE_BYTES)):
+        for part in (p for b in batches for p in text_slices(b, "ids", SLICE_BYTES // 2)):
             bounds, data = string_buffers(pc.fill_null(part.column("ids").cast(pa.binary()), b""))
             ids, bounds = data.copy().view(np.uint32), bounds // 4
-            ends = np.concatenate(([0], np.cumsum(sizes[ids])))
-            text = flat[np.repeat(begins[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])]
+            ends = np.append(0, np.cumsum(sizes[ids]))
+            places = np.repeat((begins[ids] - ends[:-1]).astype(np.int32), sizes[ids])
+            places += np.arange(len(places), dtype=np.int32)
+            text = flat[places]
             decoded = strings_from(ends[bounds], text, pa.binary())
             yield part.append_column("decoded", decoded)
 

@@ -153,7 +153,10 @@ def _verify(threshold: float):
 def _meetings(texts: DataFrame) -> DataFrame:
     """A row for each text and block pair in which it meets others: tree, branch, low, high, block, copy_key."""
     spots = texts.select("copy_key", F.posexplode("branches").alias("tree", "branch"))
-    crowds = spots.groupBy("tree", "branch").count().where("count > 1")
+    crowds = spots.groupBy("tree", "branch").agg(
+        F.count(F.lit(1)).alias("count"), *(F.sum(F.xxhash64(F.lit(i), "copy_key").cast("decimal(38,0)")).alias(f"members{i}") for i in (0, 1))).where("count > 1")
+    # where the same texts meet in several trees, all their pairs are known from the first
+    crowds = crowds.groupBy("count", "members0", "members1").agg(F.min(F.struct("tree", "branch")).alias("spot")).select("spot.*", "count")
     met = spots.join(crowds, ["tree", "branch"])
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     met = met.withColumn("blocks", blocks).withColumn("block", F.expr("cast(pmod(xxhash64(copy_key), blocks) as int)"))

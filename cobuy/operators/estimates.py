@@ -46,15 +46,16 @@ def approx_items_per_user_quantiles(current: DataFrame, qs=(0.5, 0.9, 0.99, 0.99
 
 
 def approx_top_pairs(current: DataFrame, n: int = 100, candidate_items: int = 2000) -> DataFrame:
-    """The n most co-rated pairs of distinct items, counting pairs only among the most rated items.
+    """The n most co-rated pairs of distinct items, without counting pairs of items that can't be among them.
 
-    C(a, b) never exceeds the raters of a or of b, so pairs outside the
-    ``candidate_items`` most rated items can only win when the result's
-    smallest count is below the raters of the best excluded item; the
-    answer is exact whenever that does not happen. The candidate list has a
-    fixed size, so it is broadcast.
+    Pairs are first counted among the ``candidate_items`` most rated items. A
+    pair is never counted more often than either item has raters. So items with
+    fewer raters than the n-th of those counts can't enter the result, and only
+    pairs of the others are then counted. ``candidate_items`` affects the cost alone.
     """
     raters = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
-    heads = raters.orderBy(F.desc("raters"), "item_id").limit(candidate_items).select("item_id")
-    among = current.join(F.broadcast(heads), "item_id", "left_semi")
-    return top_pairs(cooccurrence(among), n)
+    heads = raters.orderBy(F.desc("raters"), "item_id").limit(candidate_items)
+    among = lambda items: cooccurrence(current.join(items.select("item_id"), "item_id", "left_semi"))
+    found = top_pairs(among(heads), n).agg(F.count(F.lit(1)).alias("pairs"), F.min("n").alias("least")).first()
+    least = found["least"] if found["pairs"] == n else 1
+    return top_pairs(among(raters.where(F.col("raters") >= least)), n)

@@ -1,22 +1,29 @@
 """A learned alternative to co-occurrence scores: matrix factorization with Spark MLlib ALS.
 
 ALS needs 32-bit integer ids, so user and item ids are mapped to dense
-indexes with a distributed ``zipWithIndex`` (no single partition and no
-driver-side table) and mapped back after scoring.
+indexes, numbered partition by partition, and mapped back after scoring.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from cobuy.session import stored
 
 
 def dense_index(spark: SparkSession, ids: DataFrame, column: str) -> DataFrame:
-    """(column, column + "_ix") with the distinct ids numbered 0, 1, ... without a global sort."""
-    distinct = ids.select(column).distinct()
-    schema = StructType([StructField(column, LongType()), StructField(f"{column}_ix", LongType())])
-    return spark.createDataFrame(distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])), schema)
+    """(column, column + "_ix") with the distinct ids numbered 0, 1, ... without a global sort.
+
+    The rows are numbered inside their partitions and stored. Every later read
+    then sees the same numbers, which training and mapping back rely on.
+    """
+    rows = stored(ids.select(column).distinct().withColumn("_place", F.monotonically_increasing_id()), f"index-{column}")
+    part = F.shiftright("_place", 33)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return rows.withColumn("_part", part).join(before, "_part").select(
+        column, (F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)).alias(f"{column}_ix"))
 
 
 def factorization_recommend(spark: SparkSession, current: DataFrame, n: int = 10, rank: int = 16,

@@ -82,7 +82,7 @@ def _expand(packed: DataFrame, keys: list[str], partitions: int | None) -> DataF
     moved = packed.repartition(partitions, *keys) if partitions else packed.repartition(*keys)
     return (moved.select(*keys, "rating", "_mark", F.inline(F.arrays_zip("js", "ns")))
             .groupBy(*keys, F.col("js").alias("item_id"))
-            .agg(F.sum(F.col("rating") * F.col("ns")).alias("score"), F.max("_mark").alias("_rated")))
+            .agg(F.sum(F.when(~F.col("_mark"), F.col("rating") * F.col("ns"))).alias("score"), F.max("_mark").alias("_rated")))
 
 
 def score_parts(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
@@ -115,7 +115,8 @@ def score_parts(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
                    .withColumn("_split", F.pmod(F.xxhash64("via_id"), F.col("_fan")).cast("int")))
     heavy = (_expand(packed(heavy_users, ["_split"]), ["user_id", "_split"], partitions)
              .groupBy("user_id", "item_id").agg(F.sum("score").alias("score"), F.max("_rated").alias("_rated")))
-    return light, heavy
+    # without a score, an item is only marked as rated: the matrix has no cell that leads to it
+    return light.where("score is not null"), heavy.where("score is not null")
 
 
 def scores(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,

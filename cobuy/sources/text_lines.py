@@ -13,7 +13,6 @@ file split, summed per file with a window.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,8 +76,10 @@ def lines_with_offsets(scan: DataFrame, root: str) -> DataFrame:
         "file_path", "block_start",
         (F.sum("_size").over(Window.partitionBy("file_path").orderBy("block_start")) - F.col("_size"))
         .alias("_before"))
+    # paths come percent-encoded, but with a plain plus sign
+    name = F.url_decode(F.replace(F.substring_index("file_path", root, -1), F.lit("+"), F.lit("%2B")))
     return (local.join(prefix, ["file_path", "block_start"])
-            .select(F.substring_index("file_path", root, -1).alias("file_name"),
+            .select(name.alias("file_name"),
                     (F.col("_before") + F.col("local_offset")).alias("byte_offset"),
                     "value"))
 
@@ -96,8 +97,3 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``file_name`` is the path relative to ``folder``; lines end at ``\\n``.
     """
     return lines_with_offsets(text_scan(spark, folder), root_path(spark, folder))
-
-
-def local_folder(path: str) -> str:
-    """Absolute form of a path without a scheme, unchanged otherwise."""
-    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)

@@ -99,12 +99,13 @@ def _block(texts: pa.Array, buckets: int) -> tuple[str, np.ndarray, np.ndarray,
     return key.hexdigest(), place[encoded.indices.to_numpy(zero_copy_only=False)], starts, words, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
+def encode_bytes(docs: DataFrame, ranks: str, decoded: bool = False) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian unsigned 32-bit) of every row of ``docs``.
 
     ``ranks`` is the path of a rank file. Ids are those that the tiktoken library
     gives for the whole text, without special tokens. A null or empty text has
-    none. ``docs`` is read twice and must yield the same rows in the same order,
+    none. ``decoded`` adds what :func:`decode_bytes` would, in the same task, so
+    that the ids needn't travel to another one. ``docs`` is read twice and must yield the same rows in the same order,
     as stored tables do; otherwise the job fails and says so.
     """
     rows = docs.select("doc_id", "text")
@@ -120,6 +121,7 @@ def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
             filled = np.flatnonzero(np.diff(begins))
             packed = [_pack(words=words[begins[b]:begins[b + 1]]) for b in filled]
             yield pa.RecordBatch.from_arrays([pa.array([key] * len(filled)), pa.array(filled, pa.int32()), pa.array(packed, pa.binary())], ["block", "bucket", "words"])
+            pa.default_memory_pool().release_unused()
 
     def encode(batches):
         encoding, known = _encoding(ranks), {}
@@ -147,16 +149,18 @@ def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
                                              ["block", "doc_ids", "starts", "codes"])
 
     def reassemble(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                yield _join_ids(row.column("doc_ids").flatten(), row.column("starts").flatten().to_numpy(), row.column("codes")[0].as_py(), row.column("parts")[0].as_py())
+        table = TokenBytes(ranks) if decoded else None
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            found = _join_ids(row.column("doc_ids").flatten(), row.column("starts").flatten().to_numpy(), row.column("codes")[0].as_py(), row.column("parts")[0].as_py())
+            for part in text_slices(found, "ids", SLICE_BYTES):
+                yield part.append_column("decoded", table.decode(part.column("ids"))) if table else part
+            pa.default_memory_pool().release_unused()  # an idle worker would keep it
 
     encoded = rows.mapInArrow(dictionaries, "block string, bucket int, words binary").repartition(buckets, "bucket") \
         .mapInArrow(encode, "block string, bucket int, ids binary")
     whole = encoded.groupBy("block").agg(F.collect_list(F.struct("bucket", "ids")).alias("parts"))
     coded = rows.mapInArrow(positions, f"block string, doc_ids array<{kind}>, starts array<bigint>, codes binary")
-    return coded.join(whole, "block", "left").mapInArrow(reassemble, f"doc_id {kind}, n_tokens bigint, ids binary")
+    return coded.join(whole, "block", "left").mapInArrow(reassemble, f"doc_id {kind}, n_tokens bigint, ids binary" + ", decoded binary" * decoded)
 
 
 def _join_ids(doc_ids: pa.Array, starts: np.ndarray, codes: bytes, parts: list[dict] | None) -> pa.RecordBatch:
@@ -179,6 +183,28 @@ def _join_ids(doc_ids: pa.Array, starts: np.ndarray, codes: bytes, parts: list[d
                                       ["doc_id", "n_tokens", "ids"])
 
 
+class TokenBytes:
+    """The table of the bytes that each token stands for."""
+
+    def __init__(self, ranks: str):
+        table = load_ranks(ranks)
+        pieces = [b""] * (max(table.values(), default=-1) + 1)
+        for token, number in table.items():
+            pieces[number] = token
+        self.sizes = np.array([len(p) for p in pieces], np.int32)
+        self.begins, self.data = np.cumsum(self.sizes, dtype=np.int32) - self.sizes, np.frombuffer(b"".join(pieces), np.uint8)
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text bytes of each row of ids; null ids count as none."""
+        bounds, data = string_buffers(pc.fill_null(packed.cast(pa.binary()), b""))
+        ids, bounds = data.copy().view(np.uint32), bounds // 4
+        sizes = self.sizes[ids]
+        ends = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+        places = np.repeat(self.begins[ids] - ends[:-1], sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return strings_from(ends[bounds], self.data[places], pa.binary())
+
+
 def decode_bytes(tokens: DataFrame, ranks: str) -> DataFrame:
     """``tokens`` with ``decoded``, the bytes that its ``ids`` stand for.
 
@@ -187,21 +213,9 @@ def decode_bytes(tokens: DataFrame, ranks: str) -> DataFrame:
     Null ids count as none.
     """
     def run(batches):
-        table = load_ranks(ranks)
-        pieces = [b""] * (max(table.values(), default=-1) + 1)
-        for token, number in table.items():
-            pieces[number] = token
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        flat, begins = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
-        for part in (p for b in batches for p in text_slices(b, "ids", SLICE_BYTES // 2)):
-            bounds, data = string_buffers(pc.fill_null(part.column("ids").cast(pa.binary()), b""))
-            ids, bounds = data.copy().view(np.uint32), bounds // 4
-            ends = np.append(0, np.cumsum(sizes[ids]))
-            places = np.repeat((begins[ids] - ends[:-1]).astype(np.int32), sizes[ids])
-            places += np.arange(len(places), dtype=np.int32)
-            text = flat[places]
-            decoded = strings_from(ends[bounds], text, pa.binary())
-            yield part.append_column("decoded", decoded)
+        table = TokenBytes(ranks)
+        for part in (p for b in batches for p in text_slices(b, "ids", SLICE_BYTES)):
+            yield part.append_column("decoded", table.decode(part.column("ids")))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
     return tokens.mapInArrow(run, f"{fields}, decoded binary")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm.byte_bpe import decode_bytes, encode_bytes
+from cobuy.llm.byte_bpe import encode_bytes
 from cobuy.llm.host_rules import judge_by_host
 from cobuy.llm.license_scan import scan_licences
 from cobuy.llm.near_join import join_near_texts
@@ -104,7 +104,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, n_tokens, and digests of each document's ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = decode_bytes(encode_bytes(_table(spark, folder, "documents"), ranks), ranks)
+    tokens = encode_bytes(_table(spark, folder, "documents"), ranks, decoded=True)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

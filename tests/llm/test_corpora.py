@@ -70,6 +70,7 @@ def test_byte_bpe_equals_whole_text_encoding(docs):
     encoding = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks), special_tokens={})
     got = Counter((r.doc_id, tuple(np.frombuffer(r.ids, np.uint32).tolist()), bytes(r.decoded)) for r in decode_bytes(encode_bytes(docs, ranks), ranks).collect())
     assert got == Counter((i or None, tuple(encoding.encode_ordinary(t or "")), (t or "").encode()) for i, t in enumerate(TEXTS))
+    assert got == Counter((r.doc_id, tuple(np.frombuffer(r.ids, np.uint32).tolist()), bytes(r.decoded)) for r in encode_bytes(docs, ranks, decoded=True).collect())
     assert encode_bytes(docs.where("false"), ranks).count() == 0
 
 

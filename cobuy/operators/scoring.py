@@ -1,9 +1,9 @@
 """Scoring users against the co-occurrence matrix and keeping the top n.
 
 S(u, j) = sum over the items i that u rated of r(u, i) * C(i, j), for every j
-with some C(i, j) > 0. It is a sparse matrix product expressed as one join
-(ratings x matrix on the rated item) and one sum on (user, candidate). Scores
-are raw sums: no normalisation, and items the user already rated stay
+with some C(i, j) > 0. It is a sparse matrix product. ``partial_scores`` and
+``score_items`` spell it out row by row; ``scores`` and ``recommend`` sum it for a
+block of users at a time. Scores are raw sums: no normalisation, and items the user already rated stay
 candidates unless ``exclude_rated`` is asked for.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cobuy.operators.cooccurrence import COOCCURRENCE_SQL, CURRENT_RATINGS_SQL, cooccurrence
 from cobuy.operators.skew import DEFAULT_ROWS_PER_TASK, fanout_join
+from cobuy.operators.user_blocks import SCORE_SCHEMA, block_scorer
 from cobuy.session import materialize
 
 
@@ -36,94 +37,93 @@ def score_items(partials: DataFrame) -> DataFrame:
 
 
 ROW_CHUNK = 50_000
-ITEMS_PER_SPLIT = 1_000
-CELLS_PER_TASK = 4_000_000
+CELLS_PER_BLOCK = 16_000_000
+RATINGS_PER_BLOCK = 2_000_000
+ROWS_PER_TASK = 1_000
+MAX_TASKS = 20_000
 
 
-def matrix_rows(cooc: DataFrame, row_chunk: int = ROW_CHUNK) -> DataFrame:
+def matrix_rows(cooc: DataFrame, row_chunk: int = ROW_CHUNK, with_raters: bool = False) -> DataFrame:
     """The matrix packed as (via_id, js, ns) rows: parallel arrays of at most about ``row_chunk`` cells.
 
     A popular item's row is cut into several chunks by a hash of the
-    neighbor, so no packed row grows with the catalog. Two primitive arrays
-    take half the bytes of an array of (item, count) structs.
+    neighbor, so no packed row grows with the catalog. ``with_raters`` adds
+    ``ds``, each neighbor's raters, and ``raters``, those of via_id. Both come
+    from the matrix diagonal.
     """
     width = cooc.groupBy("item_id").agg(F.count(F.lit(1)).alias("_nb"))
     chunk = F.pmod(F.xxhash64("other_id"), F.ceil(F.col("_nb") / F.lit(row_chunk)))
-    cells = F.sort_array(F.collect_list(F.struct("other_id", "n")))
-    return (cooc.join(width, "item_id")
-            .groupBy(F.col("item_id").alias("via_id"), chunk.alias("_chunk"))
-            .agg(cells.alias("_cells"))
-            .select("via_id", F.col("_cells.other_id").alias("js"), F.col("_cells.n").alias("ns")))
+    cells, fields, keys = cooc, ["other_id", "n"], [F.col("item_id").alias("via_id")]
+    if with_raters:
+        diagonal = cooc.where(F.col("item_id") == F.col("other_id"))
+        cells = (cooc.join(diagonal.select("other_id", F.col("n").alias("d")), "other_id")
+                 .join(diagonal.select("item_id", F.col("n").alias("raters")), "item_id"))
+        fields, keys = [*fields, "d"], [*keys, "raters"]
+    packed = (cells.join(width, "item_id").groupBy(*keys, chunk.alias("_chunk"))
+              .agg(F.collect_list(F.struct(*fields)).alias("_cells")))
+    extra = ["raters", F.col("_cells.d").alias("ds")] if with_raters else []
+    return packed.select("via_id", F.col("_cells.other_id").alias("js"), F.col("_cells.n").alias("ns"), *extra)
+
+
+def _in_blocks(rated: DataFrame, rows: DataFrame, tasks: int, scorer) -> DataFrame:
+    """Send each matrix row once to every block with a rater of its item, and run ``scorer`` per block.
+
+    A popular item goes to many blocks, so its copies are made by several tasks.
+    """
+    raters = (rated.groupBy("via_id", "_block").agg(F.collect_list(F.struct("user_id", "rating")).alias("_r"))
+              .select("via_id", "_block", F.col("_r.user_id").alias("users"), F.col("_r.rating").alias("ratings")))
+    return (fanout_join(raters, rows, ["via_id"], spread=["_block"], rows_per_task=ROWS_PER_TASK)
+            .repartition(tasks, "_block").groupBy("_block").applyInArrow(scorer, SCORE_SCHEMA))
+
 
+def block_scores(current: DataFrame, cooc: DataFrame, n: int | None = None, exclude_rated: bool = False,
+                 prune: bool = False, row_chunk: int = ROW_CHUNK, cells_per_block: int = CELLS_PER_BLOCK) -> DataFrame:
+    """S(u, j) as (user_id, item_id, score), or with ``n`` at least each user's n best of them.
 
-def scoring_partitions(current: DataFrame, cooc: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> int:
-    """Tasks for the per-user sums: one per ``cells_per_task`` partial products, at least the shuffle default.
+    Users are hashed into blocks, and a block's scores are summed in one
+    task. There are enough blocks that neither the ratings nor the matrix rows of one
+    outgrow its task. A user whose rows alone would is split over several
+    blocks by the rated item, and the partial sums are added up by one more shuffle.
+    Runs a small job first that counts the products of every user. Pass
+    stored tables: both are read several times.
 
-    Spark sizes partitions by their input bytes, but here a few packed bytes
-    expand into many rows and groups; counting the products up front keeps
-    every task's hash map in memory. Runs one small job over the ratings and
-    the matrix row lengths.
+    ``exclude_rated`` needs a matrix that has a row for every item it names.
     """
+    spark = current.sparkSession
     width = cooc.groupBy("item_id").agg(F.count(F.lit(1)).alias("_nb"))
-    total = current.join(width, "item_id").agg(F.sum("_nb")).first()[0] or 0
-    default = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(default, -(-total // cells_per_task))
-
-
-def _rated(current: DataFrame, items_per_split: int) -> DataFrame:
-    """Ratings keyed by the rated item, with ``_fan``: the number of tasks their user is split over."""
-    k = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    fan = (F.floor((F.col("_k") - 1) / F.lit(items_per_split)) + 1).cast("int")
-    return current.join(k, "user_id").select("user_id", F.col("item_id").alias("via_id"), "rating", fan.alias("_fan"))
-
-
-def _expand(packed: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
-    """Shuffle packed rows on ``keys`` and sum rating x count per keys and candidate in each task."""
-    moved = packed.repartition(partitions, *keys) if partitions else packed.repartition(*keys)
-    return (moved.select(*keys, "rating", "_mark", F.inline(F.arrays_zip("js", "ns")))
-            .groupBy(*keys, F.col("js").alias("item_id"))
-            .agg(F.sum(F.when(~F.col("_mark"), F.col("rating") * F.col("ns"))).alias("score"), F.max("_mark").alias("_rated")))
-
-
-def score_parts(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
-                items_per_split: int = ITEMS_PER_SPLIT, partitions: int | None = None
-                ) -> tuple[DataFrame, DataFrame]:
-    """S(u, j) as two DataFrames (user_id, item_id, score, _rated): light users and heavy users.
-
-    The partial products are not shuffled one by one. Each rating is joined
-    to the packed matrix row of its item and the packed rows are shuffled to
-    their user, where they are expanded and summed. A light user's sums are
-    final in that task, and its result stays partitioned by user. A heavy
-    user (more than ``items_per_split`` ratings) is split over several tasks
-    by a hash of the rated item, and its partial sums are added up after one
-    more, much smaller, shuffle. ``_rated`` flags items the user rated.
-    """
-    rated = _rated(current, items_per_split)
-    rows = matrix_rows(cooc, row_chunk)
-    marks = current.select("user_id", "item_id")
-
-    def packed(users: DataFrame, extra: list) -> DataFrame:
-        found = users.join(rows, "via_id").select("user_id", *extra, "rating", "js", "ns", F.lit(False).alias("_mark"))
-        own = (marks.join(users.select("user_id", *extra).distinct(), "user_id")
-               .select("user_id", *extra, F.lit(0.0).alias("rating"), F.array("item_id").alias("js"),
-                       F.array(F.lit(0).cast("bigint")).alias("ns"), F.lit(True).alias("_mark")))
-        return found.unionByName(own)
-
-    light_users = rated.where(F.col("_fan") == 1)
-    light = _expand(packed(light_users, []), ["user_id"], partitions)
-    heavy_users = (rated.where(F.col("_fan") > 1)
-                   .withColumn("_split", F.pmod(F.xxhash64("via_id"), F.col("_fan")).cast("int")))
-    heavy = (_expand(packed(heavy_users, ["_split"]), ["user_id", "_split"], partitions)
-             .groupBy("user_id", "item_id").agg(F.sum("score").alias("score"), F.max("_rated").alias("_rated")))
-    # without a score, an item is only marked as rated: the matrix has no cell that leads to it
-    return light.where("score is not null"), heavy.where("score is not null")
-
-
-def scores(current: DataFrame, cooc: DataFrame, row_chunk: int = ROW_CHUNK,
-           items_per_split: int = ITEMS_PER_SPLIT, partitions: int | None = None) -> DataFrame:
+    load = (current.join(width, "item_id").groupBy("user_id")
+            .agg(F.sum("_nb").alias("_cells"), F.count(F.lit(1)).alias("_k")))
+    size = load.agg(F.sum("_cells").alias("cells"), F.max("_cells").alias("most"), F.sum("_k").alias("ratings")).first()
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size["ratings"] or 0) // RATINGS_PER_BLOCK))
+    # a block never holds more than the whole matrix
+    large = cooc.count() > cells_per_block
+    if large:
+        blocks = max(blocks, -(-(size["cells"] or 0) // cells_per_block))
+    tasks = min(blocks, MAX_TASKS)
+
+    rows = matrix_rows(cooc, row_chunk, with_raters=prune)
+    rated = current.select("user_id", F.col("item_id").alias("via_id"), F.col("rating").cast("double").alias("rating"))
+    block = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(blocks))
+    if not large or size["most"] <= cells_per_block:
+        found = _in_blocks(rated.withColumn("_block", block("user_id")), rows, tasks, block_scorer(n, exclude_rated, prune))
+        return found.select("user_id", "item_id", "score")
+
+    heavy = load.where(F.col("_cells") > cells_per_block).select(
+        "user_id", F.ceil(F.col("_cells") / F.lit(cells_per_block)).alias("_fan"))
+    light = rated.join(heavy, "user_id", "left_anti").withColumn("_block", block("user_id"))
+    split = rated.join(heavy, "user_id").withColumn("_part", F.pmod(F.xxhash64("via_id"), F.col("_fan")))
+    whole = _in_blocks(light, rows, tasks, block_scorer(n, exclude_rated, prune))
+    parts = _in_blocks(split.withColumn("_block", block("user_id", "_part")),
+                       matrix_rows(cooc, row_chunk), tasks, block_scorer())
+    sums = parts.groupBy("user_id", "item_id").agg(F.sum("score").alias("score"), F.max("rated").alias("rated"))
+    if exclude_rated:
+        sums = sums.where(~F.col("rated"))
+    return whole.unionByName(sums).select("user_id", "item_id", "score")
+
+
+def scores(current: DataFrame, cooc: DataFrame, **sizes: int) -> DataFrame:
     """S(u, j) for every user of ``current`` and candidate j: (user_id, item_id, score)."""
-    light, heavy = score_parts(current, cooc, row_chunk, items_per_split, partitions)
-    return light.unionByName(heavy).select("user_id", "item_id", "score")
+    return block_scores(current, cooc, **sizes)
 
 
 def top_n_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
@@ -140,35 +140,71 @@ def top_n_per_user(scores: DataFrame, n: int = 10) -> DataFrame:
 
 def recommend(current: DataFrame, n: int = 10, users: DataFrame | None = None,
               exclude_rated: bool = False, cooc: DataFrame | None = None,
-              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK, reuse: bool = True,
-              items_per_split: int = ITEMS_PER_SPLIT) -> DataFrame:
+              rows_per_task: int | None = DEFAULT_ROWS_PER_TASK, prune: bool = False, reuse: bool = True,
+              **sizes: int) -> DataFrame:
     """Current ratings in, each user's n best items out: (user_id, item_id, score, rank).
 
     ``users`` (a DataFrame with ``user_id``) limits who is scored; the matrix
     still counts every user, so restricting never changes a score, and only
-    the matrix rows of the scored users' items are computed. ``cooc`` reuses
-    a matrix computed before. ``exclude_rated`` drops items the user already
+    the matrix rows of the scored users' items are computed. ``cooc`` gives
+    another matrix. ``exclude_rated`` drops items the user already
     rated before the cut, so a user still gets n rows when n unrated
-    candidates exist. ``reuse`` writes the current ratings and the matrix
-    once to the checkpoint folder, since each feeds several branches of the
-    plan, and sizes the scoring tasks from the matrix.
+    candidates exist. ``prune`` leaves out items that can't reach a user's n
+    best; it needs the exact matrix and keeps rated items. The ratings and the
+    matrix are each read several times, so they are written once to the
+    checkpoint folder. ``reuse=False`` says that both are stored tables already.
     """
+    if prune and (exclude_rated or users is not None or cooc is not None):
+        raise ValueError("prune works on the exact matrix of all users, with rated items kept")
     if reuse:
         current = materialize(current)
     scored = current
     if users is not None:
         scored = current.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        scored = materialize(scored)
     if cooc is None:
         rows = None if users is None else scored.select("item_id")
-        cooc = cooccurrence(current, left_items=rows, rows_per_task=rows_per_task)
-        if reuse:
-            cooc = materialize(cooc)
-    partitions = scoring_partitions(scored, cooc) if reuse else None
-    light, heavy = score_parts(scored, cooc, items_per_split=items_per_split, partitions=partitions)
-    if exclude_rated:
-        light, heavy = light.where(~F.col("_rated")), heavy.where(~F.col("_rated"))
-    # a user is either light or heavy, so the two top-n results never overlap
-    return top_n_per_user(light, n).unionByName(top_n_per_user(heavy, n))
+        cooc = materialize(cooccurrence(current, left_items=rows, rows_per_task=rows_per_task))
+    elif reuse:
+        cooc = materialize(cooc)
+    return top_n_per_user(block_scores(scored, cooc, n, exclude_rated, prune, **sizes), n)
+
+
+def scores_for_items(current: DataFrame, items: DataFrame) -> DataFrame:
+    """The scores of the candidates in ``items`` (a DataFrame with ``item_id``, repeats allowed), for every user.
+
+    Only the matrix columns of these items are counted, over all users.
+    """
+    current = materialize(current)
+    columns = cooccurrence(current, left_items=items.select("item_id"))
+    # the matrix is symmetric: the rows of the wanted items are also their columns
+    wanted = columns.select(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"), "n")
+    return scores(current, materialize(wanted))
+
+
+def recommend_min_support(current: DataFrame, least: int = 2, n: int = 10) -> DataFrame:
+    """Each user's n best items from the matrix cells that at least ``least`` users share, at their full count."""
+    current = materialize(current)
+    shared = materialize(cooccurrence(current).where(F.col("n") >= least))
+    return recommend(current, n=n, cooc=shared, reuse=False)
+
+
+def explain_recommendations(current: DataFrame, n: int = 10) -> DataFrame:
+    """Each user's n best unrated items with the rated item that adds most to the score.
+
+    ``because_id`` has the greatest rating x count, ties to the smaller id;
+    ``contribution`` is that product. Only the products of recommended items are made.
+    """
+    current = materialize(current)
+    cooc = materialize(cooccurrence(current))
+    recs = materialize(recommend(current, n=n, exclude_rated=True, cooc=cooc, reuse=False))
+    reasons = (recs.join(current.select("user_id", F.col("item_id").alias("because_id"), "rating"), "user_id")
+               .join(cooc.select(F.col("item_id").alias("because_id"), F.col("other_id").alias("item_id"), "n"),
+                     ["because_id", "item_id"]))
+    best = F.max(F.struct((F.col("rating") * F.col("n")).alias("p"), (-F.col("because_id")).alias("b")))
+    return (reasons.groupBy("user_id", "item_id", "score", "rank").agg(best.alias("_b"))
+            .select("user_id", "item_id", "score", "rank", (-F.col("_b.b")).alias("because_id"),
+                    F.col("_b.p").alias("contribution")))
 
 
 def already_rated_share(recs: DataFrame, current: DataFrame) -> DataFrame:
@@ -237,6 +273,25 @@ FROM t LEFT JOIN r ON t.user_id = r.user_id AND t.item_id = r.item_id
 GROUP BY t.item_id
 """
 
+SCORES_FOR_ITEMS_SQL = f"""
+SELECT * FROM ({SCORE_ITEMS_SQL}) WHERE item_id IN (SELECT item_id FROM campaign_items)
+"""
+
+RECOMMEND_MIN_SUPPORT_SQL = f"""
+SELECT user_id, item_id, sum(partial) AS score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY sum(partial) DESC, item_id) AS INTEGER) AS rank
+FROM (SELECT r.user_id, c.other_id AS item_id, r.rating * c.n AS partial
+      FROM ({CURRENT_RATINGS_SQL}) r JOIN ({COOCCURRENCE_SQL}) c USING (item_id) WHERE c.n >= 2)
+GROUP BY user_id, item_id
+QUALIFY rank <= 10
+"""
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+SELECT t.user_id, t.item_id, t.score, t.rank, p.via_id AS because_id, p.partial AS contribution
+FROM ({RECOMMEND_EXCLUDE_RATED_SQL}) t JOIN ({PARTIAL_SCORES_SQL}) p USING (user_id, item_id)
+QUALIFY row_number() OVER (PARTITION BY t.user_id, t.item_id ORDER BY p.partial DESC, p.via_id) = 1
+"""
+
 FORMAT_RECOMMENDATIONS_SQL = f"""
 SELECT user_id, string_agg(CAST(item_id AS VARCHAR) || ':' || CAST(CAST(score AS FLOAT) AS VARCHAR), ' '
                            ORDER BY rank) AS items

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cobuy.operators import catalog, cooccurrence as co, estimates, ratings as rt, scoring
 from cobuy.operators.factorization import factorization_recommend
 from cobuy.plans import recommender as rec
-from cobuy.session import scratch_path
+from cobuy.session import materialize, scratch_path
 from cobuy.sources import feeds
 from cobuy.sources.text_sink import read_lines, write_order_details, write_recommendations
 
@@ -211,8 +211,8 @@ def partial_scores(spark, folder):
 
 def score_items(spark, folder):
     """Score of every candidate item for every user."""
-    current = current_ratings(spark, folder)
-    return scoring.scores(current, co.cooccurrence(current))
+    current = materialize(current_ratings(spark, folder))
+    return scoring.scores(current, materialize(co.cooccurrence(current)))
 
 
 def top_n_per_user(spark, folder):
@@ -247,6 +247,26 @@ def recommend_for_audience(spark, folder):
     return scoring.recommend(current_ratings(spark, folder), n=10, users=table(spark, folder, "audience"))
 
 
+def exact_top10_pruned(spark, folder):
+    """Each user's ten best items, without scoring those that can't be among them."""
+    return scoring.recommend(current_ratings(spark, folder), n=10, prune=True)
+
+
+def recommend_top10_min_support(spark, folder):
+    """Ten best per user from the pairs of items that at least two users share."""
+    return scoring.recommend_min_support(current_ratings(spark, folder), least=2, n=10)
+
+
+def scores_for_items(spark, folder):
+    """Every user's score of the items that campaigns push."""
+    return scoring.scores_for_items(current_ratings(spark, folder), table(spark, folder, "campaign_items"))
+
+
+def explain_recommendations(spark, folder):
+    """Ten best unrated items per user, each with the rated item that speaks most for it."""
+    return scoring.explain_recommendations(current_ratings(spark, folder), n=10)
+
+
 def already_rated_share(spark, folder):
     """How much of the top-ten output repeats already rated items."""
     current = current_ratings(spark, folder)

@@ -11,14 +11,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, from the context or from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
@@ -43,21 +35,13 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
                 or sc.getConf().get("spark.checkpoint.dir"))
 
 
-def materialize(df):
-    """Write ``df`` once to the checkpoint folder and read it from there.
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for results that feed several branches of a plan.
 
-    Used where one result feeds several branches of a plan (each branch
-    would otherwise recompute it with its own shuffles) and to cut long
-    lineages, so a lost executor costs a re-read, not a recomputation.
-    Without a configured checkpoint folder the plan is left as it is.
+    The rows are stored below the checkpoint folder, which also cuts the lineage: a
+    lost executor costs a re-read. A session without such a folder keeps them in Spark's cache.
     """
-    spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        return df
-    checkpoint_dir(spark)
-    # an even spread keeps every later stage that streams these rows fully parallel
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts).checkpoint(eager=True)
+    return stored(df, "table") if has_checkpoint_dir(df.sparkSession) else df.persist()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ratings", "products", "order_lines", "audience", "shop_feed", "rating_feed", "lineitem", "orders", "part"]
+TABLES = ["ratings", "products", "order_lines", "audience", "campaign_items", "shop_feed", "rating_feed", "lineitem", "orders", "part"]
 
 
 @pytest.fixture(scope="session")

@@ -108,7 +108,7 @@ def test_salting_and_packing_do_not_change_results(spark):
     salted = co.cooccurrence(cur, rows_per_task=7)
     assert sorted(plain.collect()) == sorted(salted.collect())
     long_form = scoring.score_items(scoring.partial_scores(cur, plain, rows_per_task=None))
-    packed = scoring.scores(cur, plain, row_chunk=3, items_per_split=2)
+    packed = scoring.scores(cur, plain, row_chunk=3, cells_per_block=40)
     key = ["user_id", "item_id"]
     assert sorted(long_form.orderBy(key).collect()) == sorted(packed.orderBy(key).collect())
 
@@ -143,7 +143,7 @@ def test_dedupe_with_order_takes_latest_not_greatest(spark):
 def test_heavy_user_path_gives_the_same_top_n(spark, exclude):
     cur = random_ratings(spark)
     light = scoring.recommend(cur, exclude_rated=exclude)
-    split = scoring.recommend(cur, exclude_rated=exclude, items_per_split=2)
+    split = scoring.recommend(cur, exclude_rated=exclude, cells_per_block=40)
     assert sorted(light.collect()) == sorted(split.collect())
 
 

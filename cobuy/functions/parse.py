@@ -48,3 +48,21 @@ def is_finite(c: Column | str) -> Column:
     """True for a non-null double that is neither NaN nor infinite."""
     c = _col(c)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+
+
+def price_text(c: Column | str) -> Column:
+    """The exact value of a price text, digits with at most two decimals, else null."""
+    c = strip_space(c)
+    return F.when(c.rlike(r"\A[0-9]+(\.[0-9]{1,2})?\z"), c.try_cast("decimal(38,2)"))
+
+
+def day_text(c: Column | str) -> Column:
+    """The date written as eight digits, yyyyMMdd, or null if there is no such day."""
+    c = _col(c)
+    parts = F.regexp_replace(c, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    return F.when(c.rlike(r"\A[0-9]{8}\z"), parts.try_cast("date"))
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.operators import catalog, cooccurrence as co, estimates, ratings as rt, scoring
+from cobuy.operators import baskets, catalog, cooccurrence as co, estimates, ratings as rt, scoring
 from cobuy.operators.factorization import factorization_recommend
 from cobuy.plans import recommender as rec
 from cobuy.session import materialize, scratch_path
@@ -75,6 +75,16 @@ def duplicate_order_lines(spark, folder):
     return catalog.duplicate_order_lines(table(spark, folder, "order_lines"))
 
 
+def order_totals(spark, folder):
+    """Every order valued at the catalog prices of its day."""
+    return catalog.order_totals(table(spark, folder, "order_lines"), table(spark, folder, "products"))
+
+
+def bought_together_top10(spark, folder):
+    """Per product, the ten others most often bought in the same orders."""
+    return baskets.bought_together(enrich_orders(spark, folder), current_products(spark, folder), 10)
+
+
 # -- shop feed -----------------------------------------------------------------------------------
 
 def read_records(spark, folder):
@@ -329,6 +339,6 @@ def approx_items_per_user_quantiles(spark, folder):
 
 
 def approx_top_cooccurring_pairs(spark, folder):
-    """The most co-rated pairs, counted among the most rated items only."""
+    """The most co-rated pairs, without counting items that are rated too rarely to be in one."""
     return estimates.approx_top_pairs(current_ratings(spark, folder), 100)
 

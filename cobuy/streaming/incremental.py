@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobuy.functions.parse import utc_day
 from cobuy.operators.catalog import enrich_orders, find_orphan_orders, units_by_product
 from cobuy.operators.ratings import counting_ratings
 from cobuy.operators.scoring import recommend
@@ -97,11 +98,6 @@ def refresh_recommendations_step(spark: SparkSession, warehouse: str, events: Da
     replace_users(recommendation_store(spark, f"{warehouse.rstrip('/')}/recommendations"), affected, recs)
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_counts_step(spark: SparkSession, warehouse: str, events: DataFrame, batch_id: int) -> None:
     """Add a batch to per (item_id, UTC day of rated_at) event counts and distinct user counts."""
     base = warehouse.rstrip("/")

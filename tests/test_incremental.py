@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cobuy.operators import cooccurrence as co
@@ -49,6 +50,34 @@ def test_counts_merge_skips_a_replayed_batch(spark, tmp):
     assert sorted(store.read().collect()) == [(1, 4), (2, 6), (9, 2)]
 
 
+def test_a_merge_stopped_before_its_end_loses_nothing(spark, tmp, monkeypatch):
+    make = lambda: StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], buckets=4)
+    batch = spark.range(20).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
+    make().merge(batch, add_by_key(["k"], ["n"]), batch_id=0)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(StoredTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            make().merge(batch, add_by_key(["k"], ["n"]), batch_id=1)
+    assert sorted(make().read().collect()) == [(k, 1) for k in range(20)]
+    for _ in range(2):
+        make().merge(batch, add_by_key(["k"], ["n"]), batch_id=1)
+    assert sorted(make().read().collect()) == [(k, 2) for k in range(20)]
+
+
+def test_a_merge_can_empty_a_bucket(spark, tmp):
+    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], buckets=2)
+    batch = spark.createDataFrame([(1, 2), (2, 3), (9, 1)], "k bigint, n bigint")
+    store.merge(batch, add_by_key(["k"], ["n"]))
+    store.merge(batch, lambda old, new: old.where("k = 2"))
+    assert store.read().collect() == [(2, 3)]
+    store.merge(batch, lambda old, new: old.where("false"))
+    assert store.read().collect() == []
+
+
 def test_upserts_equal_latest_ratings_for_any_batching(spark, tmp):
     ev = events(spark)
     want = sorted(rt.latest_ratings(ev).collect())

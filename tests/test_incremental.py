@@ -136,3 +136,12 @@ def test_daily_counts_include_repeats_and_late_rows(spark, tmp):
     c = rt.counting_ratings(ev).withColumn("day", inc.utc_day("rated_at"))
     want = c.groupBy("item_id", "day").agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_enriched_stream_equals_the_batch_join(spark, tmp, sf):
+    from cobuy.plans import queries as q
+    q.table(spark, sf, "order_lines").write.parquet(f"{tmp}/in")
+    got = jobs.stream_enrich_orders(spark, f"{tmp}/in", q.current_products(spark, sf), f"{tmp}/wh", f"{tmp}/ckpt")
+    want = q.enrich_orders(spark, sf)
+    assert got.columns == want.columns
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)

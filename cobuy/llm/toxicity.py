@@ -1,7 +1,7 @@
 """Toxicity from a learned lexicon, misspellings included, with abuse told from quotation.
 
 The lexicon's terms and word stems are those that labelled documents use almost
-only when toxic. A word matches a term within one edit, by a Levenshtein
+only when toxic, mere quotations aside. A word matches a term within one edit, by a Levenshtein
 automaton run against the lexicon's trie. The words around a match then say how
 it is used: inside quotation marks or beside a word of reporting, an insult is
 mentioned rather than meant, and counts for less. How much each kind of match
@@ -29,9 +29,9 @@ EDGES = ".,;:!?()[]{}<>*_~-\"'`“”„«»‘’…"
 QUOTES = "[\"“”„«»]"
 REPORTING = ["said", "says", "called", "calling", "calls", "word", "term", "quote", "quoted", "quoting", "wrote", "slur", "insult"]
 WINDOW = 5
-PLAIN, QUOTED, REPORTED = 0, 1, 2
+PLAIN, QUOTED, REPORTED, TOLD = 0, 1, 2, 3  # reported: quoted beside a word of reporting; told: beside one without quotation marks
 #: Share of documents taken as toxic before any are counted, by context: what is plain is mostly meant.
-PRIOR = {PLAIN: 0.9, QUOTED: 0.4, REPORTED: 0.15}
+PRIOR = {PLAIN: 0.9, QUOTED: 0.4, REPORTED: 0.15, TOLD: 0.9}
 
 
 class ToxicityModel(NamedTuple):
@@ -44,26 +44,40 @@ def _plain(vocabulary: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(vocabulary), characters=EDGES)
 
 
+def _contexts(words: Words, plain: pa.Array, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """How the words at ``places``, in the texts ``numbers``, are used."""
+    codes, starts, vocabulary = words
+    marked = np.concatenate(([0], np.cumsum(pc.match_substring_regex(vocabulary, QUOTES).to_numpy(zero_copy_only=False)[codes])))
+    telling = np.concatenate(([0], np.cumsum(pc.is_in(plain, pa.array(REPORTING)).to_numpy(zero_copy_only=False)[codes])))
+    low, high = np.maximum(places - WINDOW, starts[numbers]), np.minimum(places + WINDOW + 1, starts[numbers + 1])
+    quoted = (marked[places + 1] > marked[low]) & (marked[high] > marked[places])  # a mark at or before the word, and one at or after it
+    told = telling[high] - telling[low] > telling[places + 1] - telling[places]  # by another word than itself
+    return np.where(quoted, np.where(told, REPORTED, QUOTED), np.where(told, TOLD, PLAIN))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with each word and each stem, by label."""
+    """Documents with each word and each stem, by label; ``meant`` counts only those with a plain use."""
     for part in (p for b in batches for p in text_slices(b)):
-        codes, starts, vocabulary = split_words(texts_of(part))
+        codes, starts, vocabulary = split = split_words(texts_of(part))
         words = _plain(vocabulary)
         labels = part.column("label").to_numpy(zero_copy_only=False)
         numbers = text_numbers(starts)
+        meant = _contexts(split, words, np.arange(len(codes)), numbers) == PLAIN
         for length in (0, *STEM_LENGTHS):
             keys = words if not length else pc.utf8_slice_codeunits(words, 0, length)
             known = pc.greater_equal(pc.utf8_length(words), max(length + 1, 4)).to_numpy(zero_copy_only=False)
             encoded = keys.dictionary_encode()
             own = encoded.indices.to_numpy(zero_copy_only=False)
-            pairs = np.unique(numbers[known[codes]] * np.int64(len(encoded.dictionary)) + own[codes[known[codes]]])
-            number, term = np.divmod(pairs, len(encoded.dictionary)) if len(pairs) else (pairs, pairs)
-            toxic = np.bincount(term, labels[number], len(encoded.dictionary)).astype(np.int64)
-            total = np.bincount(term, minlength=len(encoded.dictionary)).astype(np.int64)
-            seen = np.flatnonzero(total)
+            counts = []
+            for chosen in (known[codes], known[codes] & meant):
+                pairs = np.unique(numbers[chosen] * np.int64(len(encoded.dictionary)) + own[codes[chosen]])
+                number, term = np.divmod(pairs, len(encoded.dictionary)) if len(pairs) else (pairs, pairs)
+                counts += [np.bincount(term, labels[number], len(encoded.dictionary)).astype(np.int64),
+                           np.bincount(term, minlength=len(encoded.dictionary)).astype(np.int64)]
+            seen = np.flatnonzero(counts[1])
             yield pa.RecordBatch.from_arrays(
-                [encoded.dictionary.take(pa.array(seen)), pa.array(np.full(len(seen), length > 0)), pa.array(toxic[seen]), pa.array(total[seen])],
-                ["term", "stem", "toxic", "total"])
+                [encoded.dictionary.take(pa.array(seen)), pa.array(np.full(len(seen), length > 0)), *(pa.array(c[seen]) for c in counts)],
+                ["term", "stem", "toxic", "total", "meant_toxic", "meant_total"])
 
 
 def _longest_terms(rows: list) -> list[Term]:
@@ -130,11 +144,7 @@ def _find(words: Words, matcher: TermMatcher) -> Matches:
     term, edits = matcher.match(plain)
     places = np.flatnonzero((term >= 0)[codes])
     numbers = np.searchsorted(starts, places, side="right") - 1
-    marked = np.concatenate(([0], np.cumsum(pc.match_substring_regex(vocabulary, QUOTES).to_numpy(zero_copy_only=False)[codes])))
-    telling = np.concatenate(([0], np.cumsum(pc.is_in(plain, pa.array(REPORTING)).to_numpy(zero_copy_only=False)[codes])))
-    low, high = np.maximum(places - WINDOW, starts[numbers]), np.minimum(places + WINDOW + 1, starts[numbers + 1])
-    quoted = (marked[places + 1] > marked[low]) & (marked[high] > marked[places])  # a mark at or before the word, and one at or after it
-    context = np.where(quoted, np.where(telling[high] > telling[low], REPORTED, QUOTED), PLAIN)
+    context = _contexts(words, plain, places, numbers)
     return Matches(numbers, term[codes[places]], edits[codes[places]], context)
 
 
@@ -153,31 +163,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
     """Learn the lexicon and its weights from at most ``max_rows`` labelled documents.
 
     ``labels`` holds doc_id and toxic (0 or 1). 95 % of the documents with
-    a term must be toxic, and among those must be three, and one in 200 of all
+    a term, or of those that neither quote nor report it, must be toxic, and among those must be three, and one in 200 of all
     toxic ones, that stronger terms leave unexplained. Without labelled documents the lexicon is empty.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     size = sample.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).first()
     toxic = size["toxic"] or 0
     least = max(3, math.ceil(toxic / 200))
-    counted = sample.mapInArrow(_count_terms, "term string, stem boolean, toxic bigint, total bigint") \
-        .groupBy("term", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    rows = counted.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.95 * F.col("total"))) \
+    kinds = ["toxic", "total", "meant_toxic", "meant_total"]
+    counted = sample.mapInArrow(_count_terms, "term string, stem boolean, " + ", ".join(f"{k} bigint" for k in kinds)) \
+        .groupBy("term", "stem").agg(*(F.sum(k).alias(k) for k in kinds))
+    pure = lambda kind: (F.col(f"{kind}toxic") >= least) & (F.col(f"{kind}toxic") >= 0.95 * F.col(f"{kind}total"))
+    rows = counted.where(pure("") | pure("meant_")) \
         .orderBy(F.desc("toxic"), "term", "stem").limit(100 * max_terms).collect()
     candidates = _longest_terms(rows)
     uses = map_text_slices(sample.where("label = 1").select(F.monotonically_increasing_id().alias("text_id"), "text"),
                            _find_uses(candidates), "text_id bigint, term bigint").collect()
     terms = _cover(candidates, uses, least, max_terms)
     if not terms:
-        return ToxicityModel([], np.zeros((0, 2)), np.ones(3))
+        return ToxicityModel([], np.zeros((0, 2)), np.ones(len(PRIOR)))
     matches = map_text_slices(sample, _count_matches(TermMatcher(terms)), "term bigint, edits bigint, context bigint, label bigint") \
         .groupBy("term", "edits", "context").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("total")).collect()
-    counts = np.zeros((len(terms), 2, 3, 2))
+    counts = np.zeros((len(terms), 2, len(PRIOR), 2))
     for r in matches:
         counts[r["term"], r["edits"], r["context"]] = r["toxic"], r["total"]
     usual = toxic / size["n"]
     lift = lambda rate: np.clip((rate - usual) / max(1 - usual, 1e-9), 0, 0.999)  # what a match adds to the usual share
-    by_edits, own = counts.sum(axis=(0, 2)), counts.sum(axis=2)
+    own = counts[:, :, PLAIN]  # how a term is quoted says nothing about its plain use
+    by_edits = own.sum(axis=0)
     shrunk = (own[..., 0] + 4 * (by_edits[:, 0] + 1.0) / (by_edits[:, 1] + 2.0)) / (own[..., 1] + 4)
     by_context = counts[:, 0].sum(axis=0)
     contexts = np.array([(by_context[c, 0] + 20 * PRIOR[c]) / (by_context[c, 1] + 20) for c in PRIOR])

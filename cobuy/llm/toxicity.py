@@ -11,7 +11,10 @@ counts is calibrated on the labelled documents.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +25,16 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.fuzzy_terms import Term, TermMatcher
 from cobuy.llm.labelled import labelled_sample
+from cobuy.llm.near_join import join_near_texts
 from cobuy.llm.words import Words, map_text_slices, split_words, text_numbers, text_slices, texts_of
+from cobuy.session import stored
 
 STEM_LENGTHS = (4, 5, 6)
 EDGES = ".,;:!?()[]{}<>*_~-\"'`“”„«»‘’…"
 QUOTES = "[\"“”„«»]"
 REPORTING = ["said", "says", "called", "calling", "calls", "word", "term", "quote", "quoted", "quoting", "wrote", "slur", "insult"]
 WINDOW = 5
+PURE = 0.95  # least toxic share of the documents with a term
 PLAIN, QUOTED, REPORTED, TOLD = 0, 1, 2, 3  # reported: quoted beside a word of reporting; told: beside one without quotation marks
 #: Share of documents taken as toxic before any are counted, by context: what is plain is mostly meant.
 PRIOR = {PLAIN: 0.9, QUOTED: 0.4, REPORTED: 0.15, TOLD: 0.9}
@@ -65,7 +71,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meant = _contexts(split, words, np.arange(len(codes)), numbers) == PLAIN
         for length in (0, *STEM_LENGTHS):
             keys = words if not length else pc.utf8_slice_codeunits(words, 0, length)
-            known = pc.greater_equal(pc.utf8_length(words), max(length + 1, 4)).to_numpy(zero_copy_only=False)
+            known = pc.greater_equal(pc.utf8_length(words), length + 1).to_numpy(zero_copy_only=False)
             encoded = keys.dictionary_encode()
             own = encoded.indices.to_numpy(zero_copy_only=False)
             counts = []
@@ -90,8 +96,28 @@ def _longest_terms(rows: list) -> list[Term]:
     return [Term(r["term"], r["stem"]) for r in rows if not r["stem"] or best.get(r["term"], 0) < 0.9 * r["toxic"]]
 
 
+@lru_cache(maxsize=100_000)
+def _chance(toxic: int, total: int, usual: float) -> float:
+    """How likely at least ``toxic`` of ``total`` documents are toxic if the usual share of them is."""
+    log = lambda k: math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1) + k * math.log(usual) + (total - k) * math.log1p(-usual)
+    return min(sum(math.exp(log(k)) for k in range(toxic, total + 1)), 1.0)
+
+
+def _pure_counts(row) -> list[tuple[int, int]]:
+    """Toxic and all documents with a term, over all uses and over plain ones, where nearly all are toxic."""
+    return [(t, n) for t, n in ((row["toxic"], row["total"]), (row["meant_toxic"], row["meant_total"])) if n and t >= PURE * n]
+
+
+def _most_by_chance(rows: list, tested: int, usual: float, false_share: float) -> float:
+    """The greatest chance at which ``false_share`` of the terms kept are expected to be chance (Benjamini-Hochberg)."""
+    counts = Counter(key for r in rows for key in _pure_counts(r)[:1])
+    ranked = sorted((_chance(*key, usual), n) for key, n in counts.items())
+    ranks = accumulate(n for _, n in ranked)
+    return max((chance for (chance, _), rank in zip(ranked, ranks) if chance <= false_share * rank / tested), default=0.0)
+
+
 def _find_uses(terms: list[Term]):
-    """(text_id, term): the terms, by number, that each text uses exactly."""
+    """(class_id, term): the terms, by number, that each text uses exactly."""
     numbers = {length: [i for i, t in enumerate(terms) if (len(t.text) if t.stem else 0) == length] for length in (0, *STEM_LENGTHS)}
 
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -103,32 +129,15 @@ def _find_uses(terms: list[Term]):
             places = pc.fill_null(pc.index_in(keys, pa.array([terms[i].text for i in own], pa.string())), -1).to_numpy(zero_copy_only=False)[codes]
             pairs.append(np.stack([texts[places >= 0], np.array([*own, -1])[places[places >= 0]]], axis=1))
         found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.RecordBatch.from_arrays([part.column("text_id").take(pa.array(found[:, 0])), pa.array(found[:, 1], pa.int64())], ["text_id", "term"])
+        return pa.RecordBatch.from_arrays([part.column("class_id").take(pa.array(found[:, 0])), pa.array(found[:, 1], pa.int64())], ["class_id", "term"])
 
     return make
 
 
-def _cover(terms: list[Term], uses: list, least: int, most: int) -> list[Term]:
-    """Greedily the term that explains most toxic texts, while it explains at least ``least``.
-
-    A text that chosen terms explain already counts half for each of them, so
-    real terms that often go together are kept and chance companions are not.
-    """
-    texts: dict[int, set] = {}
-    for r in uses:
-        texts.setdefault(r["term"], set()).add(r["text_id"])
-    worth = dict.fromkeys((r["text_id"] for r in uses), 1.0)
-    chosen: list[Term] = []
-    while texts and len(chosen) < most:
-        gains = {t: sum(worth[x] for x in own) for t, own in texts.items()}
-        texts = {t: own for t, own in texts.items() if gains[t] >= least}  # gains only shrink
-        if not texts:
-            break
-        term = max(texts, key=lambda t: (gains[t], -t))
-        for x in texts.pop(term):
-            worth[x] /= 2
-        chosen.append(terms[term])
-    return chosen
+def _without_covered(terms: list[Term]) -> list[Term]:
+    """Without terms that start with another one's stem, which matches the same words."""
+    stems = {t.text for t in terms if t.stem}
+    return [t for t in terms if not any(t.text[:n] in stems for n in STEM_LENGTHS if n < len(t.text) or (n == len(t.text) and not t.stem))]
 
 
 class Matches(NamedTuple):
@@ -159,27 +168,37 @@ def _count_matches(matcher: TermMatcher):
     return make
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: int = 200) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, false_share: float = 0.01) -> ToxicityModel:
     """Learn the lexicon and its weights from at most ``max_rows`` labelled documents.
 
     ``labels`` holds doc_id and toxic (0 or 1). 95 % of the documents with
-    a term, or of those that neither quote nor report it, must be toxic, and among those must be three, and one in 200 of all
-    toxic ones, that stronger terms leave unexplained. Without labelled documents the lexicon is empty.
+    a term, or of those that neither quote nor report it, must be toxic. There must be three or more, and too many to
+    be chance at the usual toxic share, near copies counted once; about ``false_share`` of the terms may be chance after all. Words of any length
+    count, and the lexicon has no largest size. Without labelled documents it is empty.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     size = sample.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).first()
     toxic = size["toxic"] or 0
-    least = max(3, math.ceil(toxic / 200))
+    if not 0 < toxic < size["n"]:  # nothing to tell apart
+        return ToxicityModel([], np.zeros((0, 2)), np.ones(len(PRIOR)))
+    usual = toxic / size["n"]
     kinds = ["toxic", "total", "meant_toxic", "meant_total"]
-    counted = sample.mapInArrow(_count_terms, "term string, stem boolean, " + ", ".join(f"{k} bigint" for k in kinds)) \
-        .groupBy("term", "stem").agg(*(F.sum(k).alias(k) for k in kinds))
-    pure = lambda kind: (F.col(f"{kind}toxic") >= least) & (F.col(f"{kind}toxic") >= 0.95 * F.col(f"{kind}total"))
-    rows = counted.where(pure("") | pure("meant_")) \
-        .orderBy(F.desc("toxic"), "term", "stem").limit(100 * max_terms).collect()
-    candidates = _longest_terms(rows)
-    uses = map_text_slices(sample.where("label = 1").select(F.monotonically_increasing_id().alias("text_id"), "text"),
-                           _find_uses(candidates), "text_id bigint, term bigint").collect()
-    terms = _cover(candidates, uses, least, max_terms)
+    counted = stored(sample.mapInArrow(_count_terms, "term string, stem boolean, " + ", ".join(f"{k} bigint" for k in kinds))
+                     .groupBy("term", "stem").agg(*(F.sum(k).alias(k) for k in kinds)).where("total >= 3"), "terms")
+    pure = lambda kind: (F.col(f"{kind}toxic") >= 3) & (F.col(f"{kind}toxic") >= PURE * F.col(f"{kind}total"))
+    rows = counted.where(pure("") | pure("meant_")).orderBy(F.desc("toxic"), "term", "stem").collect()
+    most = _most_by_chance(rows, counted.count(), usual, false_share)
+    rows = [r for r in rows if min(_chance(*key, usual) for key in _pure_counts(r)) <= most]
+    # copies of one toxic text are a single proof against its rare words
+    toxic_texts = stored(sample.where("label = 1").select(F.monotonically_increasing_id().alias("doc_id"), "text"), "toxic-texts")
+    if rows:
+        classes = join_near_texts(toxic_texts, threshold=0.4, size=3).select("doc_id", "class_id")
+        found = map_text_slices(toxic_texts.join(classes, "doc_id").select("class_id", "text"), _find_uses([Term(r["term"], r["stem"]) for r in rows]),
+                                "class_id bigint, term bigint")
+        distinct = {r["term"]: r["n"] for r in found.groupBy("term").agg(F.countDistinct("class_id").alias("n")).collect()}
+    rows = [r for i, r in enumerate(rows)
+            if any(_chance(n := min(distinct.get(i, 0), t), n + total - t, usual) <= most for t, total in _pure_counts(r))]
+    terms = _without_covered(_longest_terms(rows))
     if not terms:
         return ToxicityModel([], np.zeros((0, 2)), np.ones(len(PRIOR)))
     matches = map_text_slices(sample, _count_matches(TermMatcher(terms)), "term bigint, edits bigint, context bigint, label bigint") \
@@ -187,7 +206,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max
     counts = np.zeros((len(terms), 2, len(PRIOR), 2))
     for r in matches:
         counts[r["term"], r["edits"], r["context"]] = r["toxic"], r["total"]
-    usual = toxic / size["n"]
     lift = lambda rate: np.clip((rate - usual) / max(1 - usual, 1e-9), 0, 0.999)  # what a match adds to the usual share
     own = counts[:, :, PLAIN]  # how a term is quoted says nothing about its plain use
     by_edits = own.sum(axis=0)
@@ -202,9 +220,12 @@ def _scores(texts: pa.Array, matcher: TermMatcher, model: ToxicityModel) -> np.n
     """One minus the chance that no match in the text is meant; each term counts once, by its strongest use."""
     found = _find(split_words(texts), matcher)
     strength = model.weights[found.term, found.edits] * model.contexts[found.context]
-    best = np.zeros(len(texts) * max(len(model.terms), 1))
-    np.maximum.at(best, found.text * len(model.terms) + found.term, strength)
-    return 1 - np.prod(1 - best.reshape(len(texts), -1), axis=1)
+    keys, own = np.unique(found.text * np.int64(max(len(model.terms), 1)) + found.term, return_inverse=True)
+    best = np.zeros(len(keys))
+    np.maximum.at(best, own, strength)
+    clean = np.ones(len(texts))
+    np.multiply.at(clean, keys // max(len(model.terms), 1), 1 - best)
+    return 1 - clean
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -53,6 +53,7 @@ NOTICES = {
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "proprietary": [
+        "All rights reserved.", "Copyright 2020 the authors. All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without prior written permission of the copyright holder.",
         "This software is proprietary and confidential. Unauthorized copying of this file is strictly prohibited."],
 }
@@ -65,7 +66,7 @@ OTHER = [
     "The artist fought for the rights to her early songs.", "Their license plates were covered in mud.", "A licensed electrician must do the work.",
     "The new version of the software is free for students.", "The general public is invited to the opening of the library.",
     "They redistribute food from shops to people in need.", "All seats are reserved for members.", "See the file for details on the terms."]
-HINT = r"(?i)(licen[cs]|copyright|all rights|redistribut|permission|proprietary|public domain)"
+HINT = r"(?i)(licen[cs]|copyright|all\W+rights|redistribut|permission|proprietary|public\W+domain)"
 WORD = re.compile(r"[^\W_]+(?:[.][^\W_]+)*")
 WINDOW = 100
 
@@ -145,23 +146,46 @@ def _judge(words: list[str], model: LicenceModel, similarity: float) -> tuple[st
     return (model.families[best], float(chances[best]), shared) if shared >= similarity else None
 
 
+def _trimmed(part: list[re.Match], family: str) -> list[re.Match]:
+    """The words from the first to the last pair that the family's notices have too."""
+    known = set().union(*_notice_pairs()[family])
+    shared = [i for i, (a, b) in enumerate(zip(part, part[1:])) if f"{a[0]} {b[0]}".lower() in known]
+    return part[shared[0]:shared[-1] + 2] if shared else part
+
+
+def _find_in(passage: str, start: int, model: LicenceModel, similarity: float, trim: bool = False) -> list[dict]:
+    """The notices in a passage that begins at ``start``; with ``trim``, without the words around them."""
+    found, places = [], list(WORD.finditer(passage))
+    for first in range(0, max(len(places) - WINDOW // 2, 1), WINDOW // 2):
+        part = places[first:first + WINDOW]
+        judged = part and _judge([m[0].lower() for m in part], model, similarity)
+        if judged:
+            part = _trimmed(part, judged[0]) if trim else part
+            if not (found and found[-1]["end"] > start + part[0].start() and found[-1]["family"] == judged[0]):
+                found.append(dict(zip(["family", "start", "end", "probability", "similarity"],
+                                      [judged[0], start + part[0].start(), start + part[-1].end(), *judged[1:]])))
+    return found
+
+
 def find_licences(text: str, model: LicenceModel, similarity: float = 0.6) -> list[dict]:
-    """Family, place, probability and similarity of each paragraph of ``text`` that is a licence notice.
+    """Family, place, probability and similarity of each licence notice in ``text``.
 
-    A paragraph is a line. A long one is judged in overlapping windows of words.
+    Each line is judged alone, and then each paragraph of several lines as a whole, for
+    notices that are wrapped. Long ones are judged in overlapping windows of words.
     """
-    found, start = [], 0
+    found, paragraphs, start, joined = [], [], 0, False
     for line in text.split("\n"):
+        end = start + len(line)
         if re.search(HINT, line):
-            places = list(WORD.finditer(line))
-            for first in range(0, max(len(places) - WINDOW // 2, 1), WINDOW // 2):
-                part = places[first:first + WINDOW]
-                judged = part and _judge([m[0].lower() for m in part], model, similarity)
-                if judged and not (found and found[-1]["end"] > start + part[0].start() and found[-1]["family"] == judged[0]):
-                    found.append(dict(zip(["family", "start", "end", "probability", "similarity"],
-                                          [judged[0], start + part[0].start(), start + part[-1].end(), *judged[1:]])))
-        start += len(line) + 1
-    return found
+            found += _find_in(line, start, model, similarity)
+        if line.strip():
+            paragraphs.append((paragraphs.pop()[0] if joined else start, end))
+        joined, start = bool(line.strip()), end + 1
+    for start, end in paragraphs:
+        if "\n" in (paragraph := text[start:end]) and re.search(HINT, paragraph):
+            wrapped = _find_in(paragraph, start, model, similarity, trim=True)
+            found += [w for w in wrapped if not any(w["start"] < f["end"] and f["start"] < w["end"] for f in found)]
+    return sorted(found, key=lambda f: f["start"])
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -25,14 +25,16 @@ KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Cheap tests that a text must pass before a pattern above can match.
-HINTS = {"assign": r"(?i)(passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{24}", "entropy": "[0-9][A-Za-z0-9+/_=-]{9}|[A-Za-z0-9+/_=-]{9}[0-9]"}
-#: Public strings that look random: UUIDs, dates with times, and file names or paths made of words.
-ALLOWED = [r"[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}", r"\d{4}-\d\d-\d\d[T_-].*", r"([A-Za-z]+[/_-])+[A-Za-z]+\d{0,4}", r".*(example|EXAMPLE).*"]
+HINTS = {"assign": r"(?i)(passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{24}", "entropy": "[A-Za-z0-9+/_=-]{20}"}
+_NAME = "(?:[A-Z]?[a-z]+|[A-Z]+|v[0-9]{1,3})"
+#: Public strings that look random: UUIDs, dates with times, file names or paths made of words, names of joined words, and examples.
+ALLOWED = [r"[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}", r"\d{4}-\d\d-\d\d([T_-]\d\d(-?\d\d)*Z?)?", rf"({_NAME}[/_-]+)+{_NAME}\d{{0,4}}",
+           r"([A-Z]?[a-z]{2,})([A-Z][a-z]{2,})+\d{0,4}", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", r"[A-Za-z0-9]*(example|EXAMPLE)[A-Za-z0-9]*"]
 WINDOW = 20
 #: Least entropy in bits a character, by the window's characters.
-LIMITS = {"hex": 3.0, "one case": 3.5, "mixed": 3.7}
+LIMITS = {"hex": 3.0, "one case": 3.5, "mixed": 3.7, "letters": 3.7}  # letters: of both cases, without digits
 PLACEHOLDER = "<secret>"
 
 
@@ -43,8 +45,8 @@ class Span(NamedTuple):
 
 
 def entropy_runs(text: str, window: int = WINDOW) -> list[tuple[int, int]]:
-    """Parts of ``text`` covered by windows whose entropy is high for their characters; digits alone never count."""
-    logs = [0.0, *(n * math.log2(n) for n in range(1, window + 1))]
+    """Parts of ``text`` covered by windows whose entropy is high for their characters; digits or letters of one case alone never count."""
+    logs = [0.0, *(n * math.log2(n) for n in range(1, window + 2))]
     classes = ["digit" if c.isdigit() else "hex" if c in "abcdefABCDEF" else "lower" if c.islower() else "upper" if c.isupper() else "sign" for c in text]
     counts, kinds, upper, total, runs = Counter(), Counter(), 0, 0.0, []
     for i, char in enumerate(text):
@@ -58,10 +60,10 @@ def entropy_runs(text: str, window: int = WINDOW) -> list[tuple[int, int]]:
             counts[old] -= 1
             kinds[classes[i - window]] -= 1
             upper -= old.isupper()
-        if i + 1 < window or not kinds["digit"] or kinds["digit"] == window:
-            continue
         letters = window - kinds["digit"] - kinds["sign"]
-        group = "hex" if kinds["digit"] + kinds["hex"] == window else "mixed" if 0 < upper < letters else "one case"
+        if i + 1 < window or kinds["digit"] == window or not (kinds["digit"] or 0 < upper < letters):
+            continue
+        group = "letters" if not kinds["digit"] else "hex" if kinds["digit"] + kinds["hex"] == window else "mixed" if 0 < upper < letters else "one case"
         if math.log2(window) - total / window >= LIMITS[group]:
             start = i + 1 - window
             if runs and start <= runs[-1][1]:
@@ -82,8 +84,13 @@ def find_secrets(text: str, hints: tuple[bool, ...] = (True,) * 4, allowed: re.P
         found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if hints[3]:
         for m in CANDIDATE.finditer(text):
-            if not (allowed and allowed.fullmatch(m[0])):
-                found += [Span(m.start() + a, 3, m.start() + b) for a, b in entropy_runs(m[0])]
+            if not re.search("[A-Za-z]", m[0]):
+                continue
+            start = m.start()
+            for low, high in [*(a.span() for a in (allowed.finditer(m[0]) if allowed else ())), (len(m[0]), len(m[0]))]:
+                rest = text[start:m.start() + low]
+                found += [Span(start + a, 3, start + b) for a, b in (entropy_runs(rest) if len(rest) >= WINDOW else ())]
+                start = m.start() + high
     return sorted(found)
 
 
@@ -94,15 +101,16 @@ def _spans(texts: pa.Array, allowed: re.Pattern | None) -> list[list[Span]]:
 
 
 def _pattern(allow: list[str]) -> re.Pattern | None:
-    return re.compile("|".join(f"(?:{p})" for p in allow)) if allow else None
+    """Matches the allowed parts of a candidate, which end where it does or at a sign."""
+    return re.compile(f"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{p})' for p in allow)})(?![A-Za-z0-9])") if allow else None
 
 
 def scan_secrets(docs: DataFrame, allow: list[str] = ALLOWED) -> DataFrame:
     """doc_id and ``secrets``, an array of (kind, start, end), of every row of ``docs``.
 
     ``start`` and ``end`` count code points, end exclusive. Spans of one kind
-    don't overlap; those of different kinds may. Strings that match a pattern in
-    ``allow`` as a whole are no entropy finds; the known forms always count. Null
+    don't overlap; those of different kinds may. Parts between signs that match a
+    pattern in ``allow`` are no entropy finds, what surrounds them can be; the known forms always count. Null
     and empty texts hold no secrets.
     """
     pattern = _pattern(allow)

@@ -1,7 +1,7 @@
 """One function for each corpus job over a folder of tables: (spark, folder) -> DataFrame.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding) as Parquet. Tokenizer files are looked
+toxic), ``embeddings`` (vec_id, embedding) and ``benchmark`` (text) as Parquet. Tokenizer files are looked
 up in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from cobuy.llm.byte_bpe import encode_bytes
 from cobuy.llm.host_rules import judge_by_host
 from cobuy.llm.license_scan import scan_licences
+from cobuy.llm.mixing import count_words, mix_sources
 from cobuy.llm.near_join import join_near_texts
 from cobuy.llm.packing import cut_documents, pack_pieces
 from cobuy.llm.permutation_index import choose_pivots, nearest, order_pivots, usable_vectors
 from cobuy.llm.quality import fit_quality, score_quality
+from cobuy.llm.resampling import resample
 from cobuy.llm.secret_scan import scan_secrets
+from cobuy.llm.token_alignment import index_alignment, pair_counts, rate_alignment
 from cobuy.llm.token_store import read_tokens, write_tokens
 from cobuy.llm.toxicity import fit_toxicity, score_toxicity
 from cobuy.session import scratch_path, stored
@@ -111,3 +114,21 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures of every document, whether it fails them, and whether it stays."""
     return judge_by_host(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, size, source_size, target and the words taken of every document, with sources weighed 1, 2, 3 in turn."""
+    sizes = _table(spark, folder, "documents").select("doc_id", "source", count_words().alias("size"))
+    return mix_sources(stored(sizes, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: tokens of a byte-level and of a piece tokenizer, their groups and links, and how common the links are."""
+    index = stored(index_alignment(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "alignment")
+    rated = rate_alignment(index, stored(pair_counts(index), "token-pairs"))
+    return rated.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_features, weight, score and rank of every document; a tenth is drawn to resemble the benchmark texts."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -42,7 +42,7 @@ def batches_of(df, pieces):
 
 
 def test_counts_merge_skips_a_replayed_batch(spark, tmp):
-    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], buckets=4)
+    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], bucket_rows=2)
     batch = spark.createDataFrame([(1, 2), (2, 3), (9, 1)], "k bigint, n bigint")
     store.merge(batch, add_by_key(["k"], ["n"]), batch_id=0)
     store.merge(batch, add_by_key(["k"], ["n"]), batch_id=0)
@@ -51,7 +51,7 @@ def test_counts_merge_skips_a_replayed_batch(spark, tmp):
 
 
 def test_a_merge_stopped_before_its_end_loses_nothing(spark, tmp, monkeypatch):
-    make = lambda: StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], buckets=4)
+    make = lambda: StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], bucket_rows=2)
     batch = spark.range(20).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
     make().merge(batch, add_by_key(["k"], ["n"]), batch_id=0)
 
@@ -68,8 +68,30 @@ def test_a_merge_stopped_before_its_end_loses_nothing(spark, tmp, monkeypatch):
     assert sorted(make().read().collect()) == [(k, 2) for k in range(20)]
 
 
+def test_buckets_split_as_the_table_grows(spark, tmp):
+    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], bucket_rows=100)
+    rows = lambda first, last: spark.range(first, last).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
+    for first, last in [(0, 50), (50, 900), (900, 3000)]:
+        store.merge(rows(first, last), add_by_key(["k"], ["n"]))
+    versions = lambda: {b: s["version"] for b, s in store._state()[1].items()}
+    before = versions()
+    store.merge(rows(7, 8), add_by_key(["k"], ["n"]))
+    after = versions()
+    assert len(before) >= 20 and sum(after[b] != v for b, v in before.items() if b in after) + len(before.keys() - after.keys()) == 1
+    assert {r.k: r.n for r in store.read().collect()} == {k: 1 + (k == 7) for k in range(3000)}
+    assert max(s["rows"] for s in store._state()[1].values()) < 300
+    assert store.read_matching(rows(5, 6)).count() < 300
+
+
+def test_a_bucket_of_one_huge_key_stays_whole(spark, tmp):
+    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], bucket_rows=10)
+    for batch in range(3):
+        store.merge(spark.range(100).select(F.lit(4).cast("bigint").alias("k"), F.lit(batch).cast("bigint").alias("n")), lambda old, new: old.unionByName(new))
+    assert store.read().where("k = 4").count() == 300
+
+
 def test_a_merge_can_empty_a_bucket(spark, tmp):
-    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], buckets=2)
+    store = StoredTable(spark, f"{tmp}/t", "k bigint, n bigint", ["k"], bucket_rows=2)
     batch = spark.createDataFrame([(1, 2), (2, 3), (9, 1)], "k bigint, n bigint")
     store.merge(batch, add_by_key(["k"], ["n"]))
     store.merge(batch, lambda old, new: old.where("k = 2"))

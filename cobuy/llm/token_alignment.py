@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.unit_aligner import UNIT, Aligned, UnitAligner, unit_aligner
+from cobuy.llm.unit_aligner import UNIT, UnitAligner, unit_aligner
 from cobuy.llm.words import strings_from, text_slices, texts_of
 
 SLICE_TEXTS = 2048  # so that the place of a byte in a slice's bitmap is itself a byte
 MEASURES = ["n_first", "n_second", "n_groups", "n_links"]
-_NONE = Aligned(b"", b"", 0, 0, 0)
 _BITS = np.array([bin(b).count("1") for b in range(256)])
 
 
@@ -50,25 +50,25 @@ def _bitmaps(pairs: np.ndarray, texts: np.ndarray, times: np.ndarray) -> Iterato
 def _index_slice(aligner: UnitAligner, batch: pa.RecordBatch, number: int) -> pa.Table:
     """A row for each document of the slice and for each posting, with nulls in the columns of the other kind."""
     by_text = [UNIT.findall(f" {t}") if t else [] for t in texts_of(batch).to_pylist()]
-    places: dict[str, int] = {}
-    codes = [[places.setdefault(u, len(places)) for u in units] for units in by_text]
-    found = aligner.align(list(places))
-    bad = {i for i, a in enumerate(found) if a is None}
-    found = [a or _NONE for a in found]
+    found = dict(zip(units := list(dict.fromkeys(chain.from_iterable(by_text))), aligner.align(units)))
+    bad = {unit for unit, aligned in found.items() if aligned is None}
     if bad:
-        codes = [[] if not bad.isdisjoint(own) else own for own in codes]
-    digests = [hashlib.sha256(b";".join([found[c].groups for c in own])).hexdigest() if own else "" for own in codes]
-
-    counts = np.fromiter(map(len, codes), np.int64, len(codes))
-    flat = np.concatenate([np.array(own, np.int64) for own in codes])
-    texts = np.repeat(np.arange(len(codes)), counts)
-    sizes = np.array([[a.n_first, a.n_second, a.n_groups, len(a.links) // 8] for a in found], np.int64).reshape(-1, 4)
-    measures = np.stack([np.bincount(texts, sizes[flat, k], len(codes)).astype(np.int64) for k in range(4)])
+        by_text = [own if bad.isdisjoint(own) else [] for own in by_text]
+        units = [unit for unit in units if unit not in bad]
+    written = {unit: found[unit].groups for unit in units}
+    digests = [hashlib.sha256(b"".join(map(written.__getitem__, own))[:-1]).hexdigest() if own else "" for own in by_text]
+
+    counts = np.fromiter(map(len, by_text), np.int64, len(by_text))
+    codes = dict(zip(units, range(len(units))))
+    flat = np.fromiter(map(codes.__getitem__, chain.from_iterable(by_text)), np.int64, counts.sum())
+    texts = np.repeat(np.arange(len(by_text)), counts)
+    sizes = np.array([[a.n_first, a.n_second, a.n_groups, len(a.links) // 8] for a in map(found.__getitem__, units)], np.int64).reshape(-1, 4)
+    measures = [np.bincount(texts, sizes[flat, k], len(by_text)).astype(np.int64) for k in range(4)]
 
     # each text's distinct units with their number, then the links of these
-    held, times = np.unique(texts * max(1, len(found)) + flat, return_counts=True)
-    texts, flat = np.divmod(held, max(1, len(found)))
-    links, link_pairs = np.unique(np.frombuffer(b"".join([a.links for a in found]), np.uint64), return_inverse=True)
+    held, times = np.unique(texts * max(1, len(units)) + flat, return_counts=True)
+    texts, flat = np.divmod(held, max(1, len(units)))
+    links, link_pairs = np.unique(np.frombuffer(b"".join([found[unit].links for unit in units]), np.uint64), return_inverse=True)
     lengths = sizes[flat, 3]
     starts = (np.cumsum(sizes[:, 3]) - sizes[:, 3])[flat]
     places_of = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -86,7 +86,7 @@ def _index_slice(aligner: UnitAligner, batch: pa.RecordBatch, number: int) -> pa
             [pa.array(np.full(len(ids), number)), pa.array((ids >> np.uint64(32)).astype(np.int32)), pa.array(ids.astype(np.uint32).astype(np.int32)),
              pa.array(np.full(len(ids), plane, np.int32)), pa.array(documents.astype(np.int64)), strings_from(2 * bounds, marks.reshape(-1), pa.binary())],
             ["slice", "first_id", "second_id", "plane", "documents", "marks"]))
-    rows = pa.table([pa.array(np.full(len(codes), number)), pa.array(np.arange(len(codes), dtype=np.int32)), batch.column("doc_id"),
+    rows = pa.table([pa.array(np.full(len(by_text), number)), pa.array(np.arange(len(by_text), dtype=np.int32)), batch.column("doc_id"),
                      *map(pa.array, measures), pa.array(digests)], ["slice", "place", "doc_id", *MEASURES, "groups_sha256"])
     return pa.concat_tables([rows, *postings], promote_options="default")
 

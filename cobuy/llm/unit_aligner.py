@@ -8,13 +8,15 @@ begins with a space, and all up to the next space after a word. White space at t
 
 from __future__ import annotations
 
-import os
 import re
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+
+from cobuy.llm.byte_bpe import SPLIT
 from cobuy.llm.word_ids import BYTE_MARKS
 
 REMEMBERED = 150_000
@@ -22,7 +24,10 @@ UNIT = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+\Z")
 
 
 class Aligned(NamedTuple):
-    """``links`` holds first id << 32 | second id for every two tokens that share a byte, 64 bits each."""
+    """``groups`` writes ``first ids|second ids;`` for the shortest runs of tokens that start and end together.
+
+    ``links`` holds first id << 32 | second id for every two tokens that share a byte, 64 bits each.
+    """
 
     groups: bytes
     links: bytes
@@ -33,20 +38,28 @@ class Aligned(NamedTuple):
 
 class UnitAligner:
     def __init__(self, first_file: str, second_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_file(first_file)
-        self.first.encode_special_tokens = True
+        first = Tokenizer.from_file(first_file)
         self.second = SentencePieceProcessor(model_file=second_file)
         byte_of = {chr(mark): byte for byte, mark in BYTE_MARKS.items()}
-        entries = map(self.first.id_to_token, range(self.first.get_vocab_size()))
-        self.first_bytes = [bytes(byte_of.get(c, 0) for c in entry or "") for entry in entries]
+        entries = map(first.id_to_token, range(first.get_vocab_size(with_added_tokens=False)))
+        self.first_bytes = [bytes(byte_of.get(c, 0) for c in entry) for entry in entries]
+        # ids follow the order of the merges, so they serve as ranks for a faster encoder
+        ranks = {entry: i for i, entry in enumerate(self.first_bytes)}
+        self.first = Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        sample = " Don't encode 1234 ünlike   this...\n\n\t ✓<|x|> twoWords"
+        if self.first.encode_ordinary(sample) != first.encode(sample, add_special_tokens=False).ids:
+            raise ValueError("the first tokenizer is no byte-level BPE whose ids follow its merges")
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the second tokenizer has pieces that span words")
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes = [np.array([len(b) for b in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
+        #: each id followed by a comma or by what ends its side of a group; those of the second tokenizer after those of the first
+        self.written = [f"{i}{mark}".encode() for table, close in zip(self.sizes, "|;") for i in range(len(table)) for mark in ("," + close)]
         self.recent: dict[str, Aligned | None] = {}
         self.older: dict[str, Aligned | None] = {}
 
@@ -62,27 +75,44 @@ class UnitAligner:
                 else:
                     new.append(unit)
         for part in (new[i:i + 5000] for i in range(0, len(new), 5000)):
-            firsts = self.first.encode_batch_fast(part, add_special_tokens=False)
+            firsts = list(map(self.first.encode_ordinary, part))
             seconds = self.second.encode([unit[1:] for unit in part], num_threads=1)
-            self.recent.update((unit, self._link(unit, a.ids, b)) for unit, a, b in zip(part, firsts, seconds))
+            given = lambda table, ids: b"".join(map(table.__getitem__, ids))
+            if not given(self.first_bytes, chain(*firsts)) == given(self.second_bytes, chain(*seconds)) == "".join(part).encode():
+                for unit, first, second in zip(part, firsts, seconds):
+                    if not given(self.first_bytes, first) == given(self.second_bytes, second) == unit.encode():
+                        self.recent[unit] = None
+                        first.clear(), second.clear()
+            self.recent.update((unit, found) for unit, found in zip(part, self._link(firsts, seconds)) if unit not in self.recent)
         return [self.recent[unit] for unit in units]
 
-    def _link(self, unit: str, first: list[int], second: list[int]) -> Aligned | None:
-        pieces, others = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if not b"".join(pieces) == b"".join(others) == unit.encode():
-            return None
-        ends, other_ends = list(accumulate(map(len, pieces))), list(accumulate(map(len, others)))
-        groups, links = [], array("Q")
-        i = j = group_i = group_j = 0
-        while i < len(first):
-            links.append(first[i] << 32 | second[j])
-            end, other = ends[i], other_ends[j]
-            i += end <= other
-            j += other <= end
-            if end == other:
-                groups.append(f"{','.join(map(str, first[group_i:i]))}|{','.join(map(str, second[group_j:j]))}")
-                group_i, group_j = i, j
-        return Aligned(";".join(groups).encode(), links.tobytes(), len(first), len(second), len(groups))
+    def _link(self, firsts: list[list[int]], seconds: list[list[int]]) -> Iterator[Aligned]:
+        """Align the tokens of many units, laid end to end."""
+        counts = [np.fromiter(map(len, own), np.int64, len(own)) for own in (firsts, seconds)]
+        ids = [np.fromiter(chain.from_iterable(own), np.int64, n.sum()) for own, n in zip((firsts, seconds), counts)]
+        sizes = [table[own] for table, own in zip(self.sizes, ids)]
+        ends = [np.cumsum(own) for own in sizes]
+        closes = [np.isin(ends[0], ends[1], assume_unique=True), np.isin(ends[1], ends[0], assume_unique=True)]
+        groups = [np.cumsum(own) - own for own in closes]
+
+        # a group's second ids are written after its first ids
+        written = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        written[np.arange(len(ids[0])) + np.searchsorted(groups[1], groups[0])] = 2 * ids[0] + closes[0]
+        written[np.arange(len(ids[1])) + np.searchsorted(groups[0], groups[1], side="right")] = 2 * (ids[1] + len(self.sizes[0])) + closes[1]
+        texts = [self.written[i] for i in written.tolist()]
+
+        # a token is linked to the others from the one that holds its first byte to the one that holds its last
+        low = np.searchsorted(ends[1], ends[0] - sizes[0], side="right")
+        shared = np.searchsorted(ends[1] - sizes[1], ends[0]) - low
+        others = np.repeat(low - (np.cumsum(shared) - shared), shared) + np.arange(shared.sum())
+        links = (np.repeat(ids[0], shared) << 32 | ids[1][others]).tobytes()
+
+        bounds = [np.concatenate(([0], np.cumsum(n))) for n in counts]
+        link_bounds = 8 * np.concatenate(([0], np.cumsum(shared)))[bounds[0]]
+        n_groups = np.diff(np.concatenate(([0], np.cumsum(closes[0])))[bounds[0]])
+        both = (bounds[0] + bounds[1]).tolist()
+        for row in zip(both, both[1:], link_bounds.tolist(), link_bounds[1:].tolist(), counts[0].tolist(), counts[1].tolist(), n_groups.tolist()):
+            yield Aligned(b"".join(texts[row[0]:row[1]]), links[row[2]:row[3]], *row[4:])
 
 
 @lru_cache(maxsize=1)

@@ -14,6 +14,7 @@ from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cobuy.llm.crc_grams import RunningCrcs
 from cobuy.llm.mixing import count_words, mix_sources, mixed_texts
@@ -113,12 +114,12 @@ def test_drawing_from_nothing(docs):
     assert resample(docs, docs.where("false")).where("rank is not null").count() > 0
 
 
-def _linked(aligner: UnitAligner, text: str | None) -> tuple[list, list, str, list]:
+def _linked(tokenizer: Tokenizer, aligner: UnitAligner, text: str | None) -> tuple[list, list, str, list]:
     """Ids of both tokenizers, groups and links of a whole text, encoded in one piece."""
     nothing = [], [], "", []
     if not text:
         return nothing
-    ids = aligner.first.encode(f" {text}", add_special_tokens=False).ids, aligner.second.encode(text)
+    ids = tokenizer.encode(f" {text}", add_special_tokens=False).ids, aligner.second.encode(text)
     tokens = [[table[i] for i in own] for table, own in zip((aligner.first_bytes, aligner.second_bytes), ids)]
     if any(b"".join(own) != f" {text}".encode() for own in tokens):
         return nothing
@@ -137,9 +138,10 @@ def _linked(aligner: UnitAligner, text: str | None) -> tuple[list, list, str, li
 
 def test_alignment_equals_plain_loops(spark, docs):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    aligner = UnitAligner(*files)
+    aligner, tokenizer = UnitAligner(*files), Tokenizer.from_file(files[0])
+    tokenizer.encode_special_tokens = True
     some = docs.where("doc_id < 40")
-    plain = [(r.doc_id, *_linked(aligner, r.text)) for r in some.collect()]
+    plain = [(r.doc_id, *_linked(tokenizer, aligner, r.text)) for r in some.collect()]
     held = Counter(pair for *_, links in plain for pair in set(links))
     most = defaultdict(int)
     for (first, _), n in held.items():

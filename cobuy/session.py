@@ -8,9 +8,12 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, from the context or from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
@@ -56,3 +59,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once and read from there within a ``with`` block, whose end deletes it.
+
+    For steps that run again and again, so that their intermediate tables don't pile up.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -10,15 +10,16 @@ serve both batch-wise incremental jobs and Structured Streaming
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.parse import utc_day
-from cobuy.operators.catalog import enrich_orders, find_orphan_orders, units_by_product
-from cobuy.operators.ratings import counting_ratings
-from cobuy.operators.scoring import recommend
+from cobuy.operators.catalog import enrich_orders, find_orphan_orders, unit_sums
+from cobuy.operators.ratings import counting_ratings, latest_ratings
+from cobuy.operators.scoring import partial_scores, score_items, top_n_per_user
 from cobuy.operators.skew import fanout_join
 from cobuy.plans.recommender import recommendation_store, replace_users
+from cobuy.session import scratch_table
 from cobuy.sources.stored import StoredTable, add_by_key, replace_by_key
 
 CURRENT_RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp"
@@ -53,8 +54,8 @@ def upsert_products_step(store: StoredTable, products: DataFrame) -> None:
     store.merge(rows, replace_by_key(["product_id"], [F.col("updated_at"), F.col("name"), F.col("price")]))
 
 
-def cooccurrence_step(spark: SparkSession, warehouse: str, events: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's new (user, item) pairs to the stored matrix; returns the matrix change.
+def cooccurrence_step(spark: SparkSession, warehouse: str, events: DataFrame, batch_id: int) -> None:
+    """Add a batch's new (user, item) pairs to the stored matrix.
 
     For a user with stored items O and first-seen items N the matrix gains
     one for every pair in (O u N) x (O u N) that involves an item of N.
@@ -68,34 +69,69 @@ def cooccurrence_step(spark: SparkSession, warehouse: str, events: DataFrame, ba
     state = pairs.read_matching(fresh.select("user_id")).where(F.col("first_batch") <= batch_id)
     changed_users = state.where(F.col("first_batch") == batch_id).select("user_id").distinct()
     mine = state.join(changed_users, "user_id", "left_semi")
-    left = mine.select("user_id", "item_id", (F.col("first_batch") == batch_id).alias("new_a"))
-    right = mine.select("user_id", F.col("item_id").alias("other_id"), (F.col("first_batch") == batch_id).alias("new_b"))
-    delta = (fanout_join(left, right, ["user_id"], spread=["item_id"])
-             .where(F.col("new_a") | F.col("new_b"))
-             .groupBy("item_id", "other_id").agg(F.count(F.lit(1)).alias("n")))
-    delta = delta.checkpoint()
-    matrix_store(spark, warehouse).merge(delta, add_by_key(["item_id", "other_id"], ["n"]), batch_id=batch_id)
-    return delta
+    with scratch_table(matrix_change(mine, F.col("first_batch") == batch_id), "matrix-change") as delta:
+        matrix_store(spark, warehouse).merge(delta, add_by_key(["item_id", "other_id"], ["n"]), batch_id=batch_id)
+
+
+def matrix_change(rated: DataFrame, is_new: Column) -> DataFrame:
+    """What the (user, item) pairs marked by ``is_new`` add to the matrix, given all pairs of their users."""
+    left = rated.select("user_id", "item_id", is_new.alias("new_a"))
+    right = rated.select("user_id", F.col("item_id").alias("other_id"), is_new.alias("new_b"))
+    return (fanout_join(left, right, ["user_id"], spread=["item_id"])
+            .where(F.col("new_a") | F.col("new_b"))
+            .groupBy("item_id", "other_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def rating_changes_store(spark: SparkSession, warehouse: str) -> StoredTable:
+    """Current ratings with the batch that last changed each, and the rating ``before`` it (null if it was the first)."""
+    return StoredTable(spark, f"{warehouse.rstrip('/')}/rating_changes", f"{CURRENT_RATINGS_SCHEMA}, batch bigint, before double", ["user_id"])
+
+
+def keep_changes(batch_id: int):
+    """``combine`` that keeps each pair's latest rating, and what it was before this batch. Safe to run again."""
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        old = F.struct("rated_at", "rating", "batch", "before")
+        both = stored.select("user_id", "item_id", old.alias("old"), F.lit(None).alias("new")) \
+            .unionByName(batch.select("user_id", "item_id", F.lit(None).alias("old"), F.struct("rated_at", "rating").alias("new")))
+        pairs = both.groupBy("user_id", "item_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        wins = F.col("old").isNull() | F.coalesce(F.col("new") > F.struct("old.rated_at", "old.rating"), F.lit(False))
+        pick = lambda new, old: F.when(wins, new).otherwise(F.col(old))
+        return pairs.select("user_id", "item_id", pick(F.col("new.rating"), "old.rating").alias("rating"),
+                            pick(F.col("new.rated_at"), "old.rated_at").alias("rated_at"), pick(F.lit(batch_id), "old.batch").alias("batch"),
+                            pick(F.when(F.col("old.batch") == batch_id, F.col("old.before")).otherwise(F.col("old.rating")), "old.before").alias("before"))
+
+    return combine
 
 
 def refresh_recommendations_step(spark: SparkSession, warehouse: str, events: DataFrame, batch_id: int,
                                  n: int = 10) -> None:
-    """Fold a batch into ratings and matrix, then rescore every user whose scores it can change.
+    """Fold a batch into the stored ratings, matrix, scores and recommendations.
 
-    Scores of user v change when one of v's ratings changes, or when a
-    matrix row C(i, .) changes for an item i that v rated.
+    Scores are the product S = R C of ratings and matrix, so a batch changes them by
+    (new R - old R) new C + old R (new C - old C). Only these products are made and added to the
+    stored scores. Users with a changed score are ranked again from their stored scores. Sums of
+    ratings with short binary fractions, such as halves, stay exact; others may differ in their last digits from a full run.
     """
-    ratings = ratings_store(spark, warehouse)
-    upsert_ratings_step(ratings, events)
-    delta = cooccurrence_step(spark, warehouse, events, batch_id)
-    current = ratings.read()
-    touched_items = delta.select("item_id").distinct()
-    affected = (counting_ratings(events).select("user_id")
-                .unionByName(current.join(touched_items, "item_id", "left_semi").select("user_id"))
-                .distinct())
-    cooc = matrix_store(spark, warehouse).read()
-    recs = recommend(current, n=n, users=affected, cooc=cooc, reuse=False)
-    replace_users(recommendation_store(spark, f"{warehouse.rstrip('/')}/recommendations"), affected, recs)
+    base = warehouse.rstrip("/")
+    changes, matrix = rating_changes_store(spark, base), matrix_store(spark, base)
+    changes.merge(latest_ratings(events), keep_changes(batch_id))
+    state = changes.read()
+    now = F.col("batch") == batch_id
+    is_new = now & F.col("before").isNull()
+    growing = state.join(state.where(is_new).select("user_id").distinct(), "user_id", "left_semi")
+    with scratch_table(matrix_change(growing, is_new), "matrix-change") as more:
+        matrix.merge(more, add_by_key(["item_id", "other_id"], ["n"]), batch_id=batch_id)
+        moved = state.where(now).select("user_id", "item_id", (F.col("rating") - F.coalesce("before", F.lit(0.0))).alias("rating"), "before") \
+            .where("before is null or rating <> 0")
+        old = state.where(~is_new).select("user_id", "item_id", F.when(now, F.col("before")).otherwise(F.col("rating")).alias("rating"))
+        products = partial_scores(moved, matrix.read()).unionByName(partial_scores(old, more))
+        with scratch_table(score_items(products), "score-change") as delta:
+            scores = StoredTable(spark, f"{base}/scores", "user_id bigint, item_id bigint, score double", ["user_id"])
+            scores.merge(delta, add_by_key(["user_id", "item_id"], ["score"]), batch_id=batch_id)
+            users = delta.select("user_id").distinct()
+            ranked = top_n_per_user(scores.read_matching(users).join(users, "user_id", "left_semi"), n)
+            replace_users(recommendation_store(spark, f"{base}/recommendations"), users, ranked)
 
 
 def daily_counts_step(spark: SparkSession, warehouse: str, events: DataFrame, batch_id: int) -> None:
@@ -114,22 +150,23 @@ def daily_counts_step(spark: SparkSession, warehouse: str, events: DataFrame, ba
     events_per_day = rows.groupBy("item_id", "day").agg(F.count(F.lit(1)).alias("events"))
     delta = (events_per_day.join(new_users, ["item_id", "day"], "full")
              .select("item_id", "day", F.coalesce("events", F.lit(0)).alias("events"),
-                     F.coalesce("users", F.lit(0)).alias("users"))
-             .checkpoint())
-    counts.merge(delta, add_by_key(["item_id", "day"], ["events", "users"]), batch_id=batch_id)
+                     F.coalesce("users", F.lit(0)).alias("users")))
+    with scratch_table(delta, "daily-counts") as counted:
+        counts.merge(counted, add_by_key(["item_id", "day"], ["events", "users"]), batch_id=batch_id)
 
 
 def units_store(spark: SparkSession, warehouse: str) -> StoredTable:
+    """Running ``unit_sums`` per product."""
     return StoredTable(spark, f"{warehouse.rstrip('/')}/units_by_product",
-                       "product_id bigint, name string, lines bigint, units bigint, unparsed_lines bigint",
+                       "product_id bigint, name string, lines bigint, units decimal(38,0), oversized bigint, unparsed_lines bigint",
                        ["product_id"])
 
 
 def units_step(spark: SparkSession, warehouse: str, lines: DataFrame, products: DataFrame, batch_id: int) -> None:
     """Add a batch of order lines, enriched with current products, to running per-product totals."""
-    delta = units_by_product(enrich_orders(lines, products)).checkpoint()
-    units_store(spark, warehouse).merge(delta, add_by_key(["product_id"], ["lines", "units", "unparsed_lines"],
-                                                          firsts=["name"]), batch_id=batch_id)
+    sums = ["lines", "units", "oversized", "unparsed_lines"]
+    with scratch_table(unit_sums(enrich_orders(lines, products)), "unit-sums") as delta:
+        units_store(spark, warehouse).merge(delta, add_by_key(["product_id"], sums, firsts=["name"]), batch_id=batch_id)
 
 
 def enrich_step(warehouse: str, lines: DataFrame, products: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,8 @@
 """Cheap estimates for capacity planning: sketches instead of exact distinct counts.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch merged map-side, and
-``percentile_approx`` a mergeable quantile summary, so each estimate is one
-pass with a tiny shuffle, whatever the skew of the keys.
+HyperLogLog sketches are merged map-side, and ``percentile_approx`` is a mergeable
+quantile summary, so each estimate is one pass with a tiny shuffle, whatever the
+skew of the keys. Per item, ``hll_sketch_agg`` is used: its sketches grow with the users that they have seen.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from cobuy.operators.cooccurrence import cooccurrence, top_pairs
 from cobuy.operators.ratings import counting_ratings, items_per_user
 
 
-def approx_item_rater_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_item_rater_counts(ratings: DataFrame, bits: int = 13) -> DataFrame:
     """Per item with a counting rating: raters_estimate, the distinct users, from raw rows.
 
     Repeats and re-ratings add nothing to a distinct count, so no
-    de-duplication shuffle is needed before the sketch.
+    de-duplication shuffle is needed before the sketch. With 2 ** ``bits`` registers, the standard error is about
+    1.04 / sqrt(2 ** ``bits``), or 1.1 %.
     """
     return (counting_ratings(ratings).groupBy("item_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("raters_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("raters_estimate")))
 
 
 def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.operators import baskets, catalog, cooccurrence as co, estimates, ratings as rt, scoring
+from cobuy.operators import baskets, catalog, cooccurrence as co, estimates, popular_pairs, rater_sketches, ratings as rt, scoring
 from cobuy.operators.factorization import factorization_recommend
 from cobuy.plans import recommender as rec
 from cobuy.session import materialize, scratch_path
@@ -342,3 +342,19 @@ def approx_top_cooccurring_pairs(spark, folder):
     """The most co-rated pairs, without counting items that are rated too rarely to be in one."""
     return estimates.approx_top_pairs(current_ratings(spark, folder), 100)
 
+
+def approx_similar_items(spark, folder):
+    """Pairs of items with similar raters, whatever their popularity."""
+    return popular_pairs.similar_items_estimate(current_ratings(spark, folder))
+
+
+def approx_campaign_overlap(spark, folder):
+    """Per pair of campaigns: users who know titles of either, and of both."""
+    sketches = materialize(rater_sketches.item_raters(current_ratings(spark, folder)))
+    return rater_sketches.campaign_overlap(sketches, table(spark, folder, "campaign_items"))
+
+
+def popular_cooccurrence(spark, folder, items: int = 1000):
+    """Exact co-occurrence counts among the most rated items."""
+    current = materialize(current_ratings(spark, folder))
+    return popular_pairs.popular_cooccurrence(current, co.popular_items(current, items))

@@ -24,10 +24,13 @@ def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
     Rows with a null id, and vectors that are null, zero, or hold null or
     non-finite components are left out. A repeated id counts once, with the
-    least of its vectors.
+    least of its vectors. Only vectors of the same length can be compared, so where lengths
+    differ, those of the most frequent length take part (of several, the greatest).
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    usual = rows.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size(vector) == (usual["length"] if usual else 0))
     return rows.groupBy(F.col(key).alias("id")).agg(F.min(vector).alias("vector"))
 
 
@@ -38,6 +41,8 @@ def choose_pivots(vectors: DataFrame) -> np.ndarray:
     A vector nearer to a chosen pivot than a cosine of 0.8 is therefore skipped.
     """
     rows = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(8 * PIVOTS).collect()
+    if not rows:
+        return np.zeros((0, 0))
     sample = np.array([r["vector"] for r in rows], np.float64).reshape(len(rows), -1)
     sample /= np.sqrt((sample * sample).sum(axis=1, keepdims=True))
     chosen, free = [], np.ones(len(sample), bool)

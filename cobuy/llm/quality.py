@@ -170,7 +170,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, limit: float = 0.7) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose texts score at least ``limit``."""
+    """The rows of ``docs``, all columns as they are, whose texts score at least ``limit``.
+
+    A model that has learned no n-gram, for want of labels of both kinds, can't tell texts apart: then all rows stay.
+    """
+    if not len(model.buckets):
+        return docs
+
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
         return part.filter(pa.array(_scores(texts_of(part), model) >= limit))
 

@@ -157,3 +157,10 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert found["query_id"].nunique() == 60 and hits >= 0.9 * 300
     few = index.where("id in (0, 50, 51)")
     assert nearest(few, few.where("id = 0")).count() == 2
+
+
+@pytest.mark.parametrize("rows,pairs", [([], 0), ([(0, None), (50, [0.0, 0.0])], 0), ([(0, [1.0, 2.0]), (50, [1.0]), (51, [2.0, 1.0]), (52, [1.0, 1.0, 1.0])], 2)])
+def test_vectors_that_cannot_be_compared(spark, rows, pairs):
+    usable = usable_vectors(spark.createDataFrame(rows, "key bigint, v array<double>"), "key", "v")
+    index = order_pivots(usable, choose_pivots(usable))
+    assert nearest(index, index).count() == pairs

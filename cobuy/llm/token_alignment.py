@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.unit_aligner import UNIT, UnitAligner, unit_aligner
+from cobuy.llm.unit_aligner import UnitAligner, unit_aligner, units_of
 from cobuy.llm.words import strings_from, text_slices, texts_of
 
 SLICE_TEXTS = 2048  # so that the place of a byte in a slice's bitmap is itself a byte
@@ -49,7 +49,7 @@ def _bitmaps(pairs: np.ndarray, texts: np.ndarray, times: np.ndarray) -> Iterato
 
 def _index_slice(aligner: UnitAligner, batch: pa.RecordBatch, number: int) -> pa.Table:
     """A row for each document of the slice and for each posting, with nulls in the columns of the other kind."""
-    by_text = [UNIT.findall(f" {t}") if t else [] for t in texts_of(batch).to_pylist()]
+    by_text = list(map(units_of, texts_of(batch).to_pylist()))
     found = dict(zip(units := list(dict.fromkeys(chain.from_iterable(by_text))), aligner.align(units)))
     bad = {unit for unit, aligned in found.items() if aligned is None}
     if bad:
@@ -62,7 +62,7 @@ def _index_slice(aligner: UnitAligner, batch: pa.RecordBatch, number: int) -> pa
     codes = dict(zip(units, range(len(units))))
     flat = np.fromiter(map(codes.__getitem__, chain.from_iterable(by_text)), np.int64, counts.sum())
     texts = np.repeat(np.arange(len(by_text)), counts)
-    sizes = np.array([[a.n_first, a.n_second, a.n_groups, len(a.links) // 8] for a in map(found.__getitem__, units)], np.int64).reshape(-1, 4)
+    sizes = np.frombuffer(b"".join([found[unit].sizes for unit in units]), np.uint32).reshape(-1, 4).astype(np.int64)
     measures = [np.bincount(texts, sizes[flat, k], len(by_text)).astype(np.int64) for k in range(4)]
 
     # each text's distinct units with their number, then the links of these

@@ -4,6 +4,7 @@ The first tokenizer is a byte-level BPE of the tokenizers library, the second a
 sentencepiece BPE that puts a space before every text. Neither has tokens in which white space follows
 another character. So a text falls into units that can be encoded alone: white space that
 begins with a space, and all up to the next space after a word. White space at the very end stays with the unit before it.
+Units are held without the space that they begin with.
 """
 
 from __future__ import annotations
@@ -20,7 +21,16 @@ from cobuy.llm.byte_bpe import SPLIT
 from cobuy.llm.word_ids import BYTE_MARKS
 
 REMEMBERED = 150_000
-UNIT = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+\Z")
+UNIT = re.compile(r" (\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s*\Z)")
+#: Where this occurs, a space doesn't simply part two units.
+UNEVEN = re.compile(r"\A |\s | \s*\Z")
+
+
+def units_of(text: str) -> list[str]:
+    """The units of a text with a space before it; none for an empty text."""
+    if not text:
+        return []
+    return UNIT.findall(f" {text}") if UNEVEN.search(text) else text.split(" ")
 
 
 class Aligned(NamedTuple):
@@ -31,9 +41,7 @@ class Aligned(NamedTuple):
 
     groups: bytes
     links: bytes
-    n_first: int
-    n_second: int
-    n_groups: int
+    sizes: bytes  # how many tokens of either kind, groups and links, 32 bits each
 
 
 class UnitAligner:
@@ -67,25 +75,34 @@ class UnitAligner:
         """The alignment of each unit; None where either tokenizer doesn't give back its bytes."""
         if len(self.recent) > REMEMBERED:  # of two generations, the older goes
             self.older, self.recent = self.recent, {}
-        new = []
+        new, ending = [], []
         for unit in units:
             if unit not in self.recent:
                 if unit in self.older:
                     self.recent[unit] = self.older[unit]
                 else:
-                    new.append(unit)
-        for part in (new[i:i + 5000] for i in range(0, len(new), 5000)):
-            firsts = list(map(self.first.encode_ordinary, part))
-            seconds = self.second.encode([unit[1:] for unit in part], num_threads=1)
+                    (ending if unit[-1:].isspace() or not unit else new).append(unit)
+        for part in (own[i:i + 5000] for own in (new, ending) for i in range(0, len(own), 5000)):
+            firsts = self._encode_first(part)
+            seconds = self.second.encode(part, num_threads=1)
             given = lambda table, ids: b"".join(map(table.__getitem__, ids))
-            if not given(self.first_bytes, chain(*firsts)) == given(self.second_bytes, chain(*seconds)) == "".join(part).encode():
+            if not given(self.first_bytes, chain(*firsts)) == given(self.second_bytes, chain(*seconds)) == " ".join(["", *part]).encode():
                 for unit, first, second in zip(part, firsts, seconds):
-                    if not given(self.first_bytes, first) == given(self.second_bytes, second) == unit.encode():
+                    if not given(self.first_bytes, first) == given(self.second_bytes, second) == f" {unit}".encode():
                         self.recent[unit] = None
                         first.clear(), second.clear()
             self.recent.update((unit, found) for unit, found in zip(part, self._link(firsts, seconds)) if unit not in self.recent)
         return [self.recent[unit] for unit in units]
 
+    def _encode_first(self, part: list[str]) -> list[list[int]]:
+        """The first tokenizer's ids of each unit. They are encoded as one text, unless white space at their ends would run together."""
+        if part[0][-1:].isspace() or not part[0]:
+            return [self.first.encode_ordinary(f" {unit}") for unit in part]
+        ids = self.first.encode_ordinary(" ".join(["", *part]))
+        ends = np.cumsum([len(unit.encode()) + 1 for unit in part])
+        bounds = np.searchsorted(np.cumsum(self.sizes[0][ids]), ends, side="right").tolist()
+        return [ids[a:b] for a, b in zip([0, *bounds], bounds)]
+
     def _link(self, firsts: list[list[int]], seconds: list[list[int]]) -> Iterator[Aligned]:
         """Align the tokens of many units, laid end to end."""
         counts = [np.fromiter(map(len, own), np.int64, len(own)) for own in (firsts, seconds)]
@@ -108,11 +125,12 @@ class UnitAligner:
         links = (np.repeat(ids[0], shared) << 32 | ids[1][others]).tobytes()
 
         bounds = [np.concatenate(([0], np.cumsum(n))) for n in counts]
-        link_bounds = 8 * np.concatenate(([0], np.cumsum(shared)))[bounds[0]]
+        link_bounds = np.concatenate(([0], np.cumsum(shared)))[bounds[0]]
         n_groups = np.diff(np.concatenate(([0], np.cumsum(closes[0])))[bounds[0]])
-        both = (bounds[0] + bounds[1]).tolist()
-        for row in zip(both, both[1:], link_bounds.tolist(), link_bounds[1:].tolist(), counts[0].tolist(), counts[1].tolist(), n_groups.tolist()):
-            yield Aligned(b"".join(texts[row[0]:row[1]]), links[row[2]:row[3]], *row[4:])
+        measures = np.stack([*counts, n_groups, np.diff(link_bounds)], axis=1).astype(np.uint32).tobytes()
+        both, link_bounds = (bounds[0] + bounds[1]).tolist(), (8 * link_bounds).tolist()
+        for i in range(len(firsts)):
+            yield Aligned(b"".join(texts[both[i]:both[i + 1]]), links[link_bounds[i]:link_bounds[i + 1]], measures[16 * i:16 * i + 16])
 
 
 @lru_cache(maxsize=1)

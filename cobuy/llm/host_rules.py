@@ -3,7 +3,8 @@
 Every text is measured by fixed rules. Failures are then counted by host, and
 each host's failure rate is shrunk towards the rate of all hosts by a beta prior
 fitted to their spread. A host with few documents is therefore not condemned for
-one bad page. A document stays if it passes the rules and its host does.
+one bad page. A document stays if it passes the base rules and its host is not rejected.
+Symbols and repeated lines alone condemn no document, but they count against its host.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from cobuy.session import stored
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: A page with more symbols per 100 words, or more repeated lines per 100 lines with a word, counts against its host.
+MAX_SYMBOLS, MAX_REPEATED_LINES = 10, 30
 
 
 def _repeated_words(codes: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -38,8 +41,8 @@ def _repeated_words(codes: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -
     return sums(np.cumsum(edges[:-1]) > 0, starts)
 
 
-def _repeated_lines(texts: pa.Array) -> np.ndarray:
-    """Lines of each text that hold a word and equal an earlier line."""
+def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of each text that hold a word, and those of them that equal an earlier line."""
     lists = pc.split_pattern(texts, "\n")
     lines = lists.flatten().dictionary_encode()
     filled = pc.match_substring_regex(lines.dictionary, r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
@@ -47,7 +50,7 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     numbers = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     keys = (numbers * max(len(filled), 1) + codes)[filled[codes]]
     total = np.bincount(keys // max(len(filled), 1), minlength=len(texts))
-    return total - np.bincount(np.unique(keys) // max(len(filled), 1), minlength=len(texts))
+    return total, total - np.bincount(np.unique(keys) // max(len(filled), 1), minlength=len(texts))
 
 
 def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -55,17 +58,18 @@ def _measure(part: pa.RecordBatch) -> pa.RecordBatch:
     codes, starts, vocabulary = split_words(texts)
     chars = pc.utf8_length(vocabulary).to_numpy(zero_copy_only=False)
     symbols = pc.count_substring_regex(vocabulary, SYMBOLS).to_numpy(zero_copy_only=False)
-    values = [np.diff(starts), sums(chars[codes], starts), sums(symbols[codes], starts), _repeated_lines(texts),
-              _repeated_words(codes, starts, hash_strings(vocabulary))]
+    lines, repeated = _count_lines(texts)
+    values = [np.diff(starts), sums(chars[codes], starts), sums(symbols[codes], starts), repeated,
+              _repeated_words(codes, starts, hash_strings(vocabulary)), lines]
     return pa.RecordBatch.from_arrays([part.column(0), part.column(1), *(pa.array(v, pa.int64()) for v in values)],
-                                      ["doc_id", "host", *MEASURES])
+                                      ["doc_id", "host", *MEASURES, "n_lines"])
 
 
 def measure_texts(docs: DataFrame, host: str = "source") -> DataFrame:
     """doc_id, host and the measures of each whole text; a null text has no words."""
     rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_text_slices(rows, _measure, f"doc_id {kind}, host string, " + ", ".join(f"{m} bigint" for m in MEASURES))
+    return map_text_slices(rows, _measure, f"doc_id {kind}, host string, " + ", ".join(f"{m} bigint" for m in [*MEASURES, "n_lines"]))
 
 
 def base_failed() -> Column:
@@ -73,6 +77,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
+def counts_against_host() -> Column:
+    """A page that fails the base rules, or is full of symbols or repeated lines."""
+    return (base_failed() | (100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
+            | (100 * F.col("n_dup_lines") > MAX_REPEATED_LINES * F.col("n_lines")))
+
+
 def host_rates(measured: DataFrame, failed: Column) -> DataFrame:
     """host, n_docs, n_failed and the shrunk ``rate`` of failure.
 
@@ -101,7 +111,7 @@ def judge_by_host(docs: DataFrame, host: str = "source", max_rate: float = 0.5)
     """
     measured = stored(measure_texts(docs, host).withColumn("base_failed", base_failed()), "host-rules")
     # once stored, the rates have a known size: few are broadcast, many are joined by a shuffle that splits large hosts
-    rates = stored(host_rates(measured, F.col("base_failed")).select("host", F.col("rate").alias("host_rate")), "host-rates")
+    rates = stored(host_rates(measured, counts_against_host()).select("host", F.col("rate").alias("host_rate")), "host-rates")
     return measured.join(rates, "host", "left").select(
         "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_rate)).alias("kept"),
         "host", "host_rate")

@@ -10,8 +10,10 @@ enough word pairs with one of the family's notices.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -36,22 +38,42 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "lgpl": [
         "Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License."],
     "bsd": [
-        "Released under the 3-Clause BSD License.", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Released under the 3-Clause BSD License.", "Released under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
     "mpl": [
         "Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "isc": [
+        "Released under the ISC License.", "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "epl": [
+        "Licensed under the Eclipse Public License, version 2.0.", "SPDX-License-Identifier: EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
+    "cc0": [
+        "Licensed under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0", "This work is dedicated under the CC0 1.0 Universal Public Domain Dedication."],
+    "public-domain": [
+        "This work is in the public domain.", "Released into the public domain.", "This is free and unencumbered software released into the public domain."],
     "cc-by": [
         "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": [
         "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": [
         "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "proprietary": [
         "All rights reserved.", "Copyright 2020 the authors. All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without prior written permission of the copyright holder.",
@@ -65,7 +87,9 @@ OTHER = [
     "The dealer gives a two year warranty on all parts.", "Copyright law has changed several times in the last century.",
     "The artist fought for the rights to her early songs.", "Their license plates were covered in mud.", "A licensed electrician must do the work.",
     "The new version of the software is free for students.", "The general public is invited to the opening of the library.",
-    "They redistribute food from shops to people in need.", "All seats are reserved for members.", "See the file for details on the terms."]
+    "They redistribute food from shops to people in need.", "All seats are reserved for members.", "See the file for details on the terms.",
+    "This article is not licensed under the MIT License.", "The data are not licensed under CC BY 4.0.", "The program is not released under the GNU General Public License.",
+    "It was never released under the Apache License.", "The library is open to the public on Sundays.", "The figures are not in the public domain."]
 HINT = r"(?i)(licen[cs]|copyright|all\W+rights|redistribut|permission|proprietary|public\W+domain)"
 WORD = re.compile(r"[^\W_]+(?:[.][^\W_]+)*")
 WINDOW = 100
@@ -123,10 +147,10 @@ def train_licences(copies: int = 12, passes: int = 200, leaked: float = 0.01) ->
     weights, speed = np.zeros((x.shape[1], y.shape[1])), 0.0
     chances = lambda rows: (lambda e: e / e.sum(axis=1, keepdims=True))(np.exp(rows @ weights - (rows @ weights).max(axis=1, keepdims=True)))
     for _ in range(passes):
-        speed = 0.9 * speed + x[~held].T @ (y[~held] - chances(x[~held])) / (~held).sum() - 1e-4 * weights
+        speed = 0.9 * speed + 3 * x[~held].T @ (y[~held] - chances(x[~held])) / (~held).sum() - 3e-4 * weights
         weights = weights + speed
     other = chances(x[held & (y[:, -1] > 0)])[:, :-1].max(axis=1)
-    return LicenceModel(families, features, weights, max(0.5, float(np.quantile(other, 1 - leaked))))
+    return LicenceModel(families, features, weights, float(np.quantile(other, 1 - leaked)))
 
 
 @lru_cache(maxsize=1)
@@ -142,8 +166,10 @@ def _judge(words: list[str], model: LicenceModel, similarity: float) -> tuple[st
     if best == len(model.families) or chances[best] < model.least:
         return None
     pairs = _pairs(words)
-    shared = max(len(pairs & own) / min(len(pairs), len(own)) for own in _notice_pairs()[model.families[best]])
-    return (model.families[best], float(chances[best]), shared) if shared >= similarity else None
+    shared = [max(len(pairs & own) / min(len(pairs), len(own)) for own in notices) for notices in _notice_pairs().values()]
+    # the notices must agree: none of another family may be nearer
+    confirmed = shared[best] >= similarity and shared[best] == max(shared)
+    return (model.families[best], float(chances[best]), shared[best]) if confirmed else None
 
 
 def _trimmed(part: list[re.Match], family: str) -> list[re.Match]:
@@ -177,14 +203,22 @@ def find_licences(text: str, model: LicenceModel, similarity: float = 0.6) -> li
     for line in text.split("\n"):
         end = start + len(line)
         if re.search(HINT, line):
-            found += _find_in(line, start, model, similarity)
+            for notice in _find_in(line, start, model, similarity):
+                last = found[-1] if found else None
+                gap = text[last["end"]:notice["start"]] if last and last["family"] == notice["family"] else "."
+                if len(gap) < 20 and not re.search(r"[.!?]|\n\s*\n", gap):
+                    last["end"] = notice["end"]  # one sentence over two lines
+                else:
+                    found.append(notice)
         if line.strip():
             paragraphs.append((paragraphs.pop()[0] if joined else start, end))
         joined, start = bool(line.strip()), end + 1
+    # of the line finds that start before a place, the furthest end
+    starts, reach = [f["start"] for f in found], list(accumulate((f["end"] for f in found), max))
+    covered = lambda w: (before := bisect_left(starts, w["end"])) > 0 and reach[before - 1] > w["start"]
     for start, end in paragraphs:
         if "\n" in (paragraph := text[start:end]) and re.search(HINT, paragraph):
-            wrapped = _find_in(paragraph, start, model, similarity, trim=True)
-            found += [w for w in wrapped if not any(w["start"] < f["end"] and f["start"] < w["end"] for f in found)]
+            found += [w for w in _find_in(paragraph, start, model, similarity, trim=True) if not covered(w)]
     return sorted(found, key=lambda f: f["start"])
 
 

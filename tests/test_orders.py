@@ -140,3 +140,16 @@ def test_sorted_sink_across_many_part_files(spark, tmp):
     assert len(keys) == 3000 and keys == sorted(keys)
     with pytest.raises(Exception):
         write_order_details(df, f"{tmp}/out")
+
+
+def test_totals_beyond_64_bits_and_38_digits_are_null(spark):
+    most = str(2**63 - 1)
+    lines = [("a", "20250101", 1, most, None), ("a", "20250101", 1, most, None), ("b", "20250101", 2, "9" * 30, None), ("b", "20250101", 2, "-3", None),
+             ("c", "20250101", 3, " 4 ", None), ("c", "20250101", 3, "2.0", None), ("d", "20250101", 4, most, None), ("d", "20250101", 3, "1", None)]
+    orders = spark.createDataFrame(lines, "order_id string, order_date string, product_id bigint, quantity string, received_at timestamp")
+    products = spark.createDataFrame([(i, f"p{i}", "9" * 34 if i == 4 else "1.50", "2024-12-01") for i in range(1, 5)], "product_id bigint, name string, price string, at string") \
+        .selectExpr("product_id", "name", "price", "timestamp(at) as updated_at")
+    units = catalog.units_by_product(catalog.enrich_orders(orders, catalog.dedupe_products(products)))
+    assert sorted((r.product_id, r.lines, r.units, r.unparsed_lines) for r in units.collect()) == [(1, 2, None, 0), (2, 2, None, 0), (3, 3, 5, 1), (4, 1, 2**63 - 1, 0)]
+    totals = {r.order_id: (r.total, r.unpriced_lines) for r in catalog.order_totals(orders, products).collect()}
+    assert totals["d"] == (None, 0) and totals["c"][1] == 1 and float(totals["c"][0]) == 6.0

@@ -72,9 +72,11 @@ def _index_slice(aligner: UnitAligner, batch: pa.RecordBatch, number: int) -> pa
     lengths = sizes[flat, 3]
     starts = (np.cumsum(sizes[:, 3]) - sizes[:, 3])[flat]
     places_of = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    key = link_pairs[places_of] * SLICE_TEXTS + np.repeat(texts, lengths)
-    order = np.argsort(key, kind="stable")
-    key, times = key[order], np.repeat(times, lengths)[order]
+    # sorted as one number each: pair, text, and how often the text has the unit
+    width = int(times.max(initial=0)).bit_length()
+    packed = (link_pairs[places_of] * SLICE_TEXTS + np.repeat(texts, lengths)) << width | np.repeat(times, lengths)
+    packed.sort()
+    key, times = packed >> width, packed & ((1 << width) - 1)
     first = np.flatnonzero(np.diff(key, prepend=-1))
     times = np.add.reduceat(times, first) if len(first) else times
     pairs, texts = np.divmod(key[first], SLICE_TEXTS)

@@ -20,7 +20,7 @@ import numpy as np
 from cobuy.llm.byte_bpe import SPLIT
 from cobuy.llm.word_ids import BYTE_MARKS
 
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 UNIT = re.compile(r" (\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s*\Z)")
 #: Where this occurs, a space doesn't simply part two units.
 UNEVEN = re.compile(r"\A |\s | \s*\Z")

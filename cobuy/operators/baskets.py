@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.operators.catalog import CURRENT_PRODUCTS_SQL, ENRICH_ORDERS_SQL
 from cobuy.operators.cooccurrence import cooccurrence, similar_items
+from cobuy.session import stored
 
 
 def bought_together(details: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -24,6 +28,31 @@ def bought_together(details: DataFrame, products: DataFrame, n: int = 10) -> Dat
                                                "other_price", F.col("n").alias("orders"), "rank")
 
 
+def frequent_product_sets(details: DataFrame, least: int = 5, share: float = 0.0001) -> DataFrame:
+    """Every set of two or more products that at least ``least`` orders, and ``share`` of all orders, hold completely.
+
+    Returns ``products`` (ascending ids), ``n_products`` and ``orders``. Sets grow by one product at a time: an order passes
+    on only those of its sets that are frequent, each extended by its greater products, for a set can't be in more orders
+    than its parts. Every size costs one join and one count, whose orders and sets are spread over all tasks.
+    """
+    baskets = stored(details.select("order_id", "product_id").distinct(), "baskets")
+    everyone = baskets.select("order_id").distinct().count()
+    least = max(least, math.ceil(everyone * share - 1e-9))
+    often = lambda rows, key: rows.groupBy(key).agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= least)
+    items = stored(baskets.join(often(baskets, "product_id"), "product_id", "left_semi"), "frequent-products")
+    held = items.select("order_id", F.array("product_id").alias("products"))
+    found = []
+    while True:
+        longer = held.join(items, held["order_id"].eqNullSafe(items["order_id"])).where(F.col("product_id") > F.element_at("products", -1)) \
+            .select(held["order_id"], F.array_append("products", F.col("product_id")).alias("products"))
+        longer = stored(longer, "product-sets")
+        counts = stored(often(longer, "products"), "frequent-sets")
+        found.append(counts)
+        if counts.isEmpty():
+            return reduce(DataFrame.unionByName, found).select("products", F.size("products").alias("n_products"), "orders")
+        held = longer.join(counts, "products", "left_semi")
+
+
 BOUGHT_TOGETHER_SQL = f"""
 WITH b AS (SELECT DISTINCT order_id, product_id FROM ({ENRICH_ORDERS_SQL})),
 best AS (SELECT a.product_id, o.product_id AS other_id, count(*) AS orders,

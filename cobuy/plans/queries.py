@@ -85,6 +85,11 @@ def bought_together_top10(spark, folder):
     return baskets.bought_together(enrich_orders(spark, folder), current_products(spark, folder), 10)
 
 
+def frequent_product_sets(spark, folder):
+    """Sets of products that many orders share, for bundles."""
+    return baskets.frequent_product_sets(enrich_orders(spark, folder))
+
+
 # -- shop feed -----------------------------------------------------------------------------------
 
 def read_records(spark, folder):

@@ -1,9 +1,9 @@
-"""Self-join of texts by the Jaccard similarity of their word n-grams, over a MinHash LSH forest.
+"""Self-join of texts by the Jaccard similarity of their word n-grams, over MinHash bands.
 
-Each distinct text gets one MinHash signature per tree of the forest. Texts
-whose signatures start alike share a branch of that tree's trie, and only those
-are compared. The matched prefix starts at the trees' full depth and is
-shortened until even a pair right at the threshold meets in some tree with the
+Each distinct text gets several MinHash signatures, the trees. Texts whose
+signatures start alike in some tree share a branch of it, and only those
+are compared. The length of that start is fixed for the whole join: the greatest
+with which even a pair right at the threshold meets in some tree with the
 wanted probability. All pairs that meet are then compared exactly.
 
 Exact copies are folded into one text first. A branch with many texts is split
@@ -203,7 +203,8 @@ def join_near_texts(docs: DataFrame, threshold: float = 0.8, size: int = 5, reca
     Jaccard similarity of at least ``threshold``. ``n_links`` counts the other
     documents a document is linked to, exact copies included. ``class_id`` is
     the least doc_id among all documents it reaches over links. A pair at the
-    threshold is found with probability ``recall``, a nearer one with more.
+    threshold is found with probability ``recall``, a nearer one with more. Under a
+    threshold of about 0.44 there are too few trees for 0.999: it is 0.998 at 0.4 and 0.931 at 0.2.
 
     A text of fewer words counts as one n-gram. Null and empty texts have no
     links and are a class of their own. Repeated rows are copies of each other,
@@ -221,10 +222,11 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, rec
     other and all stay, but of rows equal in id and text only one does.
     """
     rows, texts = _text_classes(docs, threshold, size, recall)
-    row_key = F.concat_ws(":", F.coalesce("_text", F.lit("-")), F.col("doc_id").cast("string"))
-    heads = texts.where("head").select(F.col("copy_key").alias("_text"), F.col("first_id").alias("doc_id"))
-    empty = rows.where("copy_key is null").select(F.lit(None).cast("string").alias("_text"), "doc_id")
-    kept = heads.unionByName(empty).select(row_key.alias("_row"))
+    text_name, row_name = (next(n for i in range(len(docs.columns) + 1) if (n := f"_{name}{i}") not in docs.columns) for name in ("text", "row"))
+    row_key = F.concat_ws(":", F.coalesce(text_name, F.lit("-")), F.col("doc_id").cast("string"))
+    heads = texts.where("head").select(F.col("copy_key").alias(text_name), F.col("first_id").alias("doc_id"))
+    empty = rows.where("copy_key is null").select(F.lit(None).cast("string").alias(text_name), "doc_id")
+    kept = heads.unionByName(empty).select(row_key.alias(row_name))
     has_words = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.md5("text"))
-    return docs.withColumn("_text", has_words).withColumn("_row", row_key).join(kept, "_row", "left_semi") \
-        .dropDuplicates(["_row"]).select(*docs.columns)
+    return docs.withColumn(text_name, has_words).withColumn(row_name, row_key).join(kept, row_name, "left_semi") \
+        .dropDuplicates([row_name]).select(*docs.columns)

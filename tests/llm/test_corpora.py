@@ -129,6 +129,8 @@ def test_near_join_equals_brute_force(spark):
     kept = drop_near_copies(docs, recall=0.99999)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least)) and kept.columns == docs.columns
     assert join_near_texts(docs.where("false")).count() == 0
+    clashing = docs.where("doc_id < 6").selectExpr("doc_id", "text", "'a' as _text", "'b' as _row", "'c' as _text0")
+    assert drop_near_copies(clashing).where("_text = 'a' and _row = 'b' and _text0 = 'c'").count() == drop_near_copies(docs.where("doc_id < 6")).count() > 0
 
 
 def test_components_of_chains_and_stars(spark):

@@ -90,7 +90,8 @@ class UnitAligner:
                 for unit, first, second in zip(part, firsts, seconds):
                     if not given(self.first_bytes, first) == given(self.second_bytes, second) == f" {unit}".encode():
                         self.recent[unit] = None
-                        first.clear(), second.clear()
+                        first.clear()
+                        second.clear()
             self.recent.update((unit, found) for unit, found in zip(part, self._link(firsts, seconds)) if unit not in self.recent)
         return [self.recent[unit] for unit in units]
 

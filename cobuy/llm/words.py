@@ -48,6 +48,8 @@ def map_text_slices(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBat
         for batch in batches:
             for part in text_slices(batch, column):
                 yield make(part)
+        # the worker lives on, so it gives back what Arrow holds in reserve
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -147,6 +147,32 @@ def test_heavy_user_path_gives_the_same_top_n(spark, exclude):
     assert sorted(light.collect()) == sorted(split.collect())
 
 
+@pytest.mark.parametrize("options", [{}, {"exclude_rated": True}, {"prune": True}])
+def test_groups_of_users_and_strips_of_items_give_the_same_top_n(spark, options):
+    cur = random_ratings(spark)
+    whole = scoring.recommend(cur, n=3, **options)
+    cut = scoring.recommend(cur, n=3, **options, row_chunk=20, cells_per_block=300, ratings_per_block=100)
+    assert sorted(whole.collect()) == sorted(cut.collect())
+
+
+def test_scoring_copies_cells_and_ratings_no_more_than_task_sizes_ask(spark, monkeypatch):
+    import pyarrow as pa
+
+    def count_rows(*_):
+        def count(batches):
+            for batch in batches:
+                sizes = batch.column("a").value_lengths().cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column("kind").cast(pa.int64()), sizes, sizes.cast(pa.float64())],
+                                                 names=["user_id", "item_id", "score"])
+        return count
+
+    monkeypatch.setattr(scoring, "block_scorer", count_rows)
+    cur = random_ratings(spark).persist()
+    cooc = co.cooccurrence(cur).persist()
+    sent = {r[0]: r[1] for r in scoring.block_scores(cur, cooc, n=10).groupBy("user_id").sum("item_id").collect()}
+    assert sent == {0: cooc.count(), 1: cur.count()}
+
+
 def test_variants_equal_the_exact_result_at_their_limits(spark):
     from cobuy.operators.estimates import approx_top_pairs
     from cobuy.plans.recommender import capped_recommend, sampled_recommend

@@ -102,6 +102,12 @@ def test_matrix_invariants(spark):
     assert sum(cells.values()) == sum(x * x for x in k)
 
 
+def test_whole_matrix_counts_each_pair_of_items_once(spark):
+    halves = [line for line in co.cooccurrence(random_ratings(spark))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+              if "Join Inner" in line and "item_id" in line and "<= other_id" in line]
+    assert halves
+
+
 def test_salting_and_packing_do_not_change_results(spark):
     cur = random_ratings(spark)
     plain = co.cooccurrence(cur, rows_per_task=None)

@@ -167,3 +167,12 @@ def test_enriched_stream_equals_the_batch_join(spark, tmp, sf):
     want = q.enrich_orders(spark, sf)
     assert got.columns == want.columns
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_a_batch_counts_each_new_pair_of_items_once(spark):
+    rated = spark.createDataFrame([(1, 10, False), (1, 20, True), (1, 30, True)], "user_id bigint, item_id bigint, new boolean")
+    change = inc.matrix_change(rated, F.col("new"))
+    assert sorted(tuple(r) for r in change.collect()) == [(10, 20, 1), (10, 30, 1), (20, 10, 1), (20, 20, 1), (20, 30, 1),
+                                                          (30, 10, 1), (30, 20, 1), (30, 30, 1)]
+    joins = [x for x in change._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in x]
+    assert any("<= other_id" in x for x in joins)

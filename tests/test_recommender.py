@@ -108,6 +108,21 @@ def test_whole_matrix_counts_each_pair_of_items_once(spark):
     assert halves
 
 
+def test_some_rows_of_the_matrix_count_each_pair_of_wanted_items_once(spark):
+    cur = random_ratings(spark)
+    wanted = spark.createDataFrame([(i,) for i in (1, 2, 3, 5, 8, 8, 99)], "item_id bigint")
+    some = co.cooccurrence(cur, left_items=wanted)
+    assert sorted(some.collect()) == sorted(co.cooccurrence(cur).where("item_id in (1, 2, 3, 5, 8)").collect())
+    assert any("Join Inner" in line and "<= other_id" in line for line in some._jdf.queryExecution().optimizedPlan().toString().splitlines())
+
+
+def test_only_half_of_a_matrix_is_stored(spark):
+    cur = random_ratings(spark)
+    matrix = scoring.stored_matrix(cur)
+    assert sorted(matrix.collect()) == sorted(co.cooccurrence(cur).collect())
+    assert spark.read.parquet(*matrix.inputFiles()).count() == co.cooccurrence(cur).where("item_id <= other_id").count()
+
+
 def test_salting_and_packing_do_not_change_results(spark):
     cur = random_ratings(spark)
     plain = co.cooccurrence(cur, rows_per_task=None)

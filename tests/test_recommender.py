@@ -176,6 +176,27 @@ def test_groups_of_users_and_strips_of_items_give_the_same_top_n(spark, options)
     assert sorted(whole.collect()) == sorted(cut.collect())
 
 
+@pytest.mark.parametrize("exclude", [False, True])
+def test_strips_pass_on_few_items_that_are_not_among_the_best(spark, exclude):
+    # made-up ratings: everyone knows the same twelve items and one of their own
+    rows = [(u, i, 4.0) for u in range(60) for i in (*range(12 - u % 2), 100 + u)]
+    cur = current_of(spark, rows).persist()
+    cooc = co.cooccurrence(cur).persist()
+    options = {"n": 3, "exclude_rated": exclude, "cells_per_block": 300}
+    every = scoring.block_scores(cur, cooc, **options, prune=False)
+    best = scoring.block_scores(cur, cooc, **options)
+    assert sorted(scoring.top_n_per_user(best, 3).collect()) == sorted(scoring.top_n_per_user(every, 3).collect())
+    assert best.count() < every.count()
+
+
+@pytest.mark.parametrize("exclude", [False, True])
+def test_leaving_out_items_below_the_best_changes_no_result(spark, exclude):
+    cur = random_ratings(spark)
+    whole = scoring.recommend(cur, n=3, exclude_rated=exclude, prune=False)
+    for size in (300, 1_000_000):
+        assert sorted(scoring.recommend(cur, n=3, exclude_rated=exclude, cells_per_block=size).collect()) == sorted(whole.collect())
+
+
 def test_scoring_copies_cells_and_ratings_no_more_than_task_sizes_ask(spark, monkeypatch):
     import pyarrow as pa
 

@@ -153,3 +153,11 @@ def test_totals_beyond_64_bits_and_38_digits_are_null(spark):
     assert sorted((r.product_id, r.lines, r.units, r.unparsed_lines) for r in units.collect()) == [(1, 2, None, 0), (2, 2, None, 0), (3, 3, 5, 1), (4, 1, 2**63 - 1, 0)]
     totals = {r.order_id: (r.total, r.unpriced_lines) for r in catalog.order_totals(orders, products).collect()}
     assert totals["d"] == (None, 0) and totals["c"][1] == 1 and float(totals["c"][0]) == 6.0
+
+
+def test_more_order_lines_are_grouped_in_more_tasks(spark):
+    lines = [(f"o{i % 90}", "20190731", i % 90, None, i % 3) for i in range(100)]
+    orders = spark.createDataFrame(lines, "order_id string, order_date string, product_id bigint, quantity string, received_at int")
+    found = catalog.duplicate_order_lines(orders, rows_per_task=5)
+    assert found.rdd.getNumPartitions() == 20
+    assert {(r.order_id, r.copies, r.distinct_received) for r in found.collect()} == {(f"o{i}", 2, 1) for i in range(10)}

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from cobuy.operators.catalog import CURRENT_PRODUCTS_SQL, ENRICH_ORDERS_SQL
 from cobuy.operators.cooccurrence import cooccurrence, similar_items
-from cobuy.session import stored
+from cobuy.session import materialize, shuffles_for, stored
+
+PAIRS_PER_TASK = 2_000_000
+
+
+def _baskets(details: DataFrame) -> DataFrame:
+    """Each (order_id, product_id) once. The lines are stored first: their number decides over how many tasks they are dealt."""
+    lines = materialize(details.select("order_id", "product_id"))
+    with shuffles_for(lines.sparkSession, lines.count()):
+        return materialize(lines.distinct())
 
 
 def bought_together(details: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -19,9 +28,12 @@ def bought_together(details: DataFrame, products: DataFrame, n: int = 10) -> Dat
     ``details`` are enriched order lines and ``products`` the current catalog.
     An order counts a product once, however many lines name it. This is the
     co-occurrence count with orders in place of users, so a huge order is spread over several tasks.
+    More pairs mean more tasks, not larger ones.
     """
-    baskets = details.select(F.col("order_id").alias("user_id"), F.col("product_id").alias("item_id")).distinct()
-    best = similar_items(cooccurrence(baskets), n)
+    baskets = _baskets(details).select(F.col("order_id").alias("user_id"), F.col("product_id").alias("item_id"))
+    pairs = baskets.groupBy("user_id").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    with shuffles_for(baskets.sparkSession, pairs, PAIRS_PER_TASK):
+        best = materialize(similar_items(cooccurrence(baskets), n))
     named = products.select(F.col("product_id").alias("other_id"), F.col("name").alias("other_name"),
                             F.col("price").alias("other_price"))
     return best.join(named, "other_id").select(F.col("item_id").alias("product_id"), "other_id", "other_name",

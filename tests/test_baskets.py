@@ -8,7 +8,8 @@ from itertools import combinations
 
 import pytest
 
-from cobuy.operators.baskets import frequent_product_sets
+from cobuy.operators import baskets
+from cobuy.operators.baskets import bought_together, frequent_product_sets
 from cobuy.plans import queries as q
 
 
@@ -35,3 +36,20 @@ def test_larger_sets_and_shares(spark):
         got = {tuple(r.products): r.orders for r in frequent_product_sets(details, least, share).collect()}
         assert got == _plain(rows, least, share) and max(map(len, got)) >= 4
     assert frequent_product_sets(details.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("job", [bought_together])
+def test_more_pairs_get_more_tasks(spark, monkeypatch, job):
+    """200 lines and 2,000 pairs, at 10 rows and 50 pairs a task."""
+    key, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(key)
+    sized, write = baskets.shuffles_for, baskets.materialize
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 50)
+    monkeypatch.setattr(baskets, "shuffles_for", lambda session, rows, per_task=10: sized(session, rows, per_task))
+    monkeypatch.setattr(baskets, "materialize", lambda df: seen.append(int(spark.conf.get(key))) or write(df))
+    details = spark.createDataFrame([(f"o{i}", p) for i in range(20) for p in range(10)], "order_id string, product_id bigint")
+    products = spark.createDataFrame([(p, f"p{p}", "1") for p in range(10)], "product_id bigint, name string, price string")
+    rows = job(details, products) if job is bought_together else job(details)
+    assert {r.orders for r in rows.collect()} == {20}
+    assert seen == [int(before), 20, 40][:len(seen)] and len(seen) >= 2
+    assert spark.conf.get(key) == before

@@ -45,20 +45,26 @@ def frequent_product_sets(details: DataFrame, least: int = 5, share: float = 0.0
 
     Returns ``products`` (ascending ids), ``n_products`` and ``orders``. Sets grow by one product at a time: an order passes
     on only those of its sets that are frequent, each extended by its greater products, for a set can't be in more orders
-    than its parts. Every size costs one join and one count, whose orders and sets are spread over all tasks.
+    than its parts. Every size costs one join and one count, whose orders and sets are spread over all tasks,
+    and over more tasks the more there are.
     """
-    baskets = stored(details.select("order_id", "product_id").distinct(), "baskets")
+    spark, baskets = details.sparkSession, _baskets(details)
     everyone = baskets.select("order_id").distinct().count()
     least = max(least, math.ceil(everyone * share - 1e-9))
     often = lambda rows, key: rows.groupBy(key).agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= least)
-    items = stored(baskets.join(often(baskets, "product_id"), "product_id", "left_semi"), "frequent-products")
+    rows = baskets.count()
+    with shuffles_for(spark, rows):
+        items = stored(baskets.join(often(baskets, "product_id"), "product_id", "left_semi"), "frequent-products")
     held = items.select("order_id", F.array("product_id").alias("products"))
     found = []
     while True:
         longer = held.join(items, held["order_id"].eqNullSafe(items["order_id"])).where(F.col("product_id") > F.element_at("products", -1)) \
             .select(held["order_id"], F.array_append("products", F.col("product_id")).alias("products"))
-        longer = stored(longer, "product-sets")
-        counts = stored(often(longer, "products"), "frequent-sets")
+        with shuffles_for(spark, rows):
+            longer = stored(longer, "product-sets")
+        rows = max(rows, longer.count())
+        with shuffles_for(spark, rows):
+            counts = stored(often(longer, "products"), "frequent-sets")
         found.append(counts)
         if counts.isEmpty():
             return reduce(DataFrame.unionByName, found).select("products", F.size("products").alias("n_products"), "orders")

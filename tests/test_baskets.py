@@ -38,7 +38,7 @@ def test_larger_sets_and_shares(spark):
     assert frequent_product_sets(details.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("job", [bought_together])
+@pytest.mark.parametrize("job", [bought_together, frequent_product_sets])
 def test_more_pairs_get_more_tasks(spark, monkeypatch, job):
     """200 lines and 2,000 pairs, at 10 rows and 50 pairs a task."""
     key, seen = "spark.sql.shuffle.partitions", []
